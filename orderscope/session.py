@@ -15,6 +15,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -53,3 +54,18 @@ def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared checkpoint location for a job's tables."""
     base = ensure_checkpoint_dir(spark)
     return os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors' Python workers (once per
+    session): Arrow-batched helpers are pickled by reference to their module."""
+    conf_key = "orderscope.package.shipped"
+    if spark.conf.get(conf_key, "false") == "true":
+        return
+    import shutil
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    out_dir = tempfile.mkdtemp(prefix="orderscope-pkg-", dir="/tmp")
+    archive = shutil.make_archive(os.path.join(out_dir, "orderscope"), "zip", os.path.dirname(package_dir), "orderscope")
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(conf_key, "true")
