@@ -8,8 +8,8 @@ character on its own gives the same string as folding the whole text.
 
 * characters whose fold is one ASCII character go through one ``translate``;
 * characters whose fold is several ASCII characters (ligatures, fractions,
-  roman numerals, ...) are mapped by one flat ``CASE`` over the characters
-  of the rows that contain such a character;
+  roman numerals, ...) are looked up in one constant map, character by
+  character, only on the rows that contain such a character;
 * every other non-ASCII character is deleted.
 """
 
@@ -44,15 +44,10 @@ def _tables() -> tuple[str, str, tuple[tuple[str, str], ...], str]:
 
 
 def _expand_multi(c: Column, rules) -> Column:
-    def one(ch: Column) -> Column:
-        expr = None
-        for out, chars in rules:
-            cond = ch.isin(*chars)
-            expr = F.when(cond, F.lit(out)) if expr is None else expr.when(cond, F.lit(out))
-        return expr.otherwise(ch)
-
+    pairs = [F.lit(x) for out, chars in rules for ch in chars for x in (ch, out)]
+    table = F.create_map(*pairs)
     chars = F.split(c, "(?!^)(?=.)")
-    return F.array_join(F.transform(chars, one), "")
+    return F.array_join(F.transform(chars, lambda ch: F.coalesce(F.try_element_at(table, ch), ch)), "")
 
 
 def fold_ascii(c: Column) -> Column:

@@ -183,8 +183,8 @@ def retrieve_candidates(
 ) -> DataFrame:
     """Fuzzy path: gate, filter and score orders; best ``k`` per request by
     score descending, then order id."""
-    fuzzy = fuzzy_requests(lookups)
-    index = search_index(fct)
+    fuzzy = fuzzy_requests(lookups).cache()
+    index = search_index(fct).cache()
     req_cols = fuzzy.select(
         "request_id", "ftoks", "ctoks", "ttoks",
         F.col("status").alias("r_status"), F.col("date_start").alias("r_date_start"),
@@ -197,7 +197,7 @@ def retrieve_candidates(
     pairs = fuzzy_candidate_pairs(fuzzy, index)
     gated = pairs.join(req_cols, "request_id").join(order_cols, "order_id")
 
-    ungated_req = req_cols.join(fuzzy.where(F.col("gate") == "none").select("request_id"), "request_id")
+    ungated_req = req_cols.join(fuzzy.where(F.col("gate") == "none").select("request_id"), "request_id").cache()
     n_ungated = ungated_req.count()
     if n_ungated:
         side = F.broadcast(ungated_req) if n_ungated <= UNGATED_BROADCAST_ROWS else ungated_req

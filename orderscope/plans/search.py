@@ -40,8 +40,8 @@ def run_search(
     fetch the payload and attach reasons for every request at once."""
     reqs = rq.earliest_received(search_requests)
     validated = rq.validate_requests(reqs)
-    lookups = rq.lookup_requests(reqs)
-    candidates = srch.all_candidates(lookups, fct, as_of)
+    lookups = rq.lookup_requests(reqs).cache()
+    candidates = srch.all_candidates(lookups, fct, as_of).cache()
     pool = srch.rerank_pool(lookups, candidates)
     rr = reranked if reranked is not None else srch.default_rerank(pool)
     chosen = srch.choose_top_n(lookups, candidates, rr)
