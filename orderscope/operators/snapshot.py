@@ -42,13 +42,13 @@ def upsert_order_snapshot(
 ) -> DataFrame:
     """Merge ``order_fact`` into ``table_dir`` one load batch at a time.
 
-    Batches are the distinct load dates (``created_at``) unless ``batch_key``
-    is given.  Each merged snapshot is written as a new version folder and the
+    Batches are the load months of ``created_at`` unless ``batch_key`` is
+    given (the merged result does not depend on the split).  Each merged snapshot is written as a new version folder and the
     batch is recorded in a small commit file only after the write succeeded,
     so a restart resumes at the first uncommitted batch and a rerun of a
     committed batch is skipped.
     """
-    key = batch_key if batch_key is not None else F.to_date("created_at")
+    key = batch_key if batch_key is not None else F.trunc(F.to_date("created_at"), "month")
     keyed = order_fact.withColumn("_batch", key.cast("string"))
     batches = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
     commit_dir = os.path.join(table_dir, "_commits")
