@@ -122,6 +122,17 @@ def mix_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     return plan
 
 
+def _measures(source: str, text: str, key: str) -> list[Column]:
+    return [
+        F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"),
+        F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - HASH_BITS).alias("spot"),
+    ]
+
+
+def _copies() -> Column:
+    return (F.col("copies") + F.when(_picked(), 1).otherwise(0)) * (F.col("size") > 0).cast("long")
+
+
 def mix_documents(
     df: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
     weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS,
@@ -134,16 +145,24 @@ def mix_documents(
     left together. An empty table gives no rows. The choice depends on the keys
     and the sizes alone, so reruns agree. Other columns are not read.
     """
-    sizes = stored(
-        df.select(
-            F.col(key).alias("key"), F.col(source).cast("string").alias("source"), word_count(F.col(text)).alias("size"),
-            F.shiftrightunsigned(F.xxhash64(F.col(key)), 64 - HASH_BITS).alias("spot"),
-        ),
-        "mix-sizes",
-    )
+    sizes = stored(df.select(F.col(key).alias("key"), *_measures(source, text, key)), "mix-sizes")
     plan = mix_plan(sizes, weights, most).withColumnRenamed("source", "of")
-    taken = F.col("size") * (F.col("copies") + F.when(_picked(), 1).otherwise(0))
-    return sizes.join(plan, _of("of")).select(F.col("key").alias(key), "size", "source_size", "target", taken.alias("taken"))
+    return sizes.join(plan, _of("of")).select(F.col("key").alias(key), "size", "source_size", "target", (F.col("size") * _copies()).alias("taken"))
+
+
+def repeat_documents(
+    df: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text",
+    weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS,
+) -> DataFrame:
+    """The mix itself: each row of `df` as many times as the mix takes it, by the
+    rules of `mix_documents`. Only the thresholds, a row per source, are joined
+    to the documents; their texts are not shuffled."""
+    measured = df.select(F.struct("*").alias("row"), *_measures(source, text, key))
+    plan = mix_plan(stored(measured.drop("row"), "mix-sizes"), weights, most).withColumnRenamed("source", "of")
+    return (
+        measured.join(plan, _of("of"))
+        .select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
+    )
 
 
 def document_mix(spark: SparkSession, source_dir: str) -> DataFrame:
