@@ -38,7 +38,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
     the sum of all sizes. No source gives more than `most` times its own size;
     what exceeds that is shared by the others by weight. Equivalently there is
     one level L with target = min(most * size, weight * L): sources are capped
-    in the order of most * size / weight, and L is what remains for the rest.
+    in the order of most * size / weight, and L is what remains for the rest (the
+    level falls from there on, hence the maximum).
     The windows run over one row per source.
     """
     by_name = Window.orderBy(F.col("source").asc_nulls_last())
@@ -55,7 +56,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most:
         .withColumn("cap", F.col("source_size") * F.lit(float(most)))
         .withColumn("full_at", F.col("cap") / F.col("weight"))
         .withColumn("level", level)
-        .withColumn("reached", F.min(F.when(F.col("full_at") > F.col("level"), F.struct("full_at", "level"))).over(everything)["level"])
+        .withColumn("reached", F.max(F.when(F.col("full_at") > F.col("level"), F.col("level"))).over(everything))
         .select("source", "source_size", F.least("cap", F.coalesce(F.col("weight") * F.col("reached"), F.col("cap"))).alias("target"))
     )
 
