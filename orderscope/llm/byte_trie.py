@@ -34,12 +34,40 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
 
 
-def find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Position of each wanted key, or -1."""
-    if not len(keys):
-        return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[at] == wanted, at, -1)
+class Places:
+    """Hash table from distinct keys to their positions, for many keys at a time."""
+
+    def __init__(self, keys: np.ndarray):
+        self.bits = max(4, (2 * len(keys)).bit_length())
+        self.keys = np.zeros(1 << self.bits, np.uint64)
+        self.at = np.full(1 << self.bits, -1, np.int32)
+        left = np.arange(len(keys), dtype=np.int32)
+        slot = self._slot(keys)
+        while len(left):
+            free = self.at[slot] < 0
+            self.at[slot[free]] = left[free]  # of several keys the last one gets the slot
+            out = self.at[slot] != left
+            left, slot = left[out], self._next(slot[out])
+        self.keys[self.at >= 0] = keys[self.at[self.at >= 0]]
+
+    def _slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).view(np.int64)
+
+    def _next(self, slot: np.ndarray) -> np.ndarray:
+        return (slot + 1) & ((1 << self.bits) - 1)
+
+    def find(self, wanted: np.ndarray) -> np.ndarray:
+        """Position of each wanted key, or -1."""
+        slot = self._slot(wanted)
+        found = self.at[slot]
+        left = np.flatnonzero((self.keys[slot] != wanted) & (found >= 0))
+        slot = slot[left]
+        while len(left):
+            slot = self._next(slot)
+            found[left] = self.at[slot]
+            more = (self.keys[slot] != wanted[left]) & (found[left] >= 0)
+            left, slot = left[more], slot[more]
+        return found
 
 
 @dataclass
@@ -47,9 +75,9 @@ class Level:
     """Log probabilities of the grams of one order, and what a byte that its
     context has not seen pays before the next shorter context codes it."""
 
-    grams: np.ndarray
+    grams: Places
     costs: np.ndarray
-    contexts: np.ndarray
+    contexts: Places
     escapes: np.ndarray
 
 
@@ -72,26 +100,26 @@ class ByteTrie:
         contexts = keys >> np.uint64(8)
         first = _runs(contexts)
         if not len(first):
-            return Level(keys, shares, contexts, shares)
+            return Level(Places(keys), shares, Places(contexts), shares)
         free = 1 - np.add.reduceat(shares, first)
         if k:
             shorter = self.levels[k - 1]
-            left = 1 - np.add.reduceat(np.exp(shorter.costs[find(shorter.grams, keys & _low(k))]), first)
+            left = 1 - np.add.reduceat(np.exp(shorter.costs[shorter.grams.find(keys & _low(k))]), first)
         else:
             left = 256 - np.diff(np.r_[first, len(keys)])
-        return Level(keys, np.log(shares), contexts[first], np.log(free) - np.log(np.maximum(left, 1e-9)))
+        return Level(Places(keys), np.log(shares), Places(contexts[first]), np.log(free) - np.log(np.maximum(left, 1e-9)))
 
     def log_probability(self, wanted: np.ndarray) -> np.ndarray:
         """Natural logarithm of each gram's last byte given its context."""
         out, open_ = np.zeros(len(wanted)), np.arange(len(wanted))
         for k in reversed(range(len(self.levels))):
             level, part = self.levels[k], wanted[open_] & _low(k + 1)
-            at = find(level.grams, part)
+            at = level.grams.find(part)
             hit = at >= 0
             out[open_[hit]] += level.costs[at[hit]]
             open_, part = open_[~hit], part[~hit]
-            at = find(level.contexts, part >> np.uint64(8))
+            at = level.contexts.find(part >> np.uint64(8))
             out[open_[at >= 0]] += level.escapes[at[at >= 0]]
-        if not self.levels or not len(self.levels[0].grams):
+        if not self.levels or not len(self.levels[0].costs):
             out[open_] -= np.log(256)
         return out

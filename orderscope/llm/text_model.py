@@ -92,11 +92,16 @@ class RecentPast:
     """Guesses from the last place in the same piece with the same seven bytes before it."""
 
     def __init__(self, keys: np.ndarray, part: np.ndarray):
-        context = (keys >> np.uint64(8)) * np.uint64(0x9E3779B97F4A7C15) ^ part.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
-        order = np.argsort(context, kind="stable")
-        same = np.flatnonzero(context[order[1:]] == context[order[:-1]])
+        context = keys >> np.uint64(8)
+        spread = context * np.uint64(0x9E3779B97F4A7C15) ^ part.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
+        # Sorted by hash and then by place, in one plain sort of integers.
+        bits = np.uint64(max(1, len(keys).bit_length()))
+        order = np.sort((spread >> bits << bits) | np.arange(len(keys), dtype=np.uint64)) & ((np.uint64(1) << bits) - np.uint64(1))
+        order = order.view(np.int64)
+        now, before = order[1:], order[:-1]
+        same = (context[now] == context[before]) & (part[now] == part[before])
         last = np.full(len(keys), -1)
-        last[order[same + 1]] = order[same]
+        last[now[same]] = before[same]
         self.at = np.flatnonzero(last >= 0)
         self.guess = keys[last[self.at]] & np.uint64(255)
         self.right = self.guess == keys[self.at] & np.uint64(255)
