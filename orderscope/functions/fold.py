@@ -46,7 +46,7 @@ def _tables() -> tuple[str, str, tuple[tuple[str, str], ...], str]:
 def _expand_multi(c: Column, rules) -> Column:
     pairs = [F.lit(x) for out, chars in rules for ch in chars for x in (ch, out)]
     table = F.create_map(*pairs)
-    chars = F.split(c, "(?!^)(?=.)")
+    chars = F.regexp_extract_all(c, F.lit("(?s)."), F.lit(0))
     return F.array_join(F.transform(chars, lambda ch: F.coalesce(F.try_element_at(table, ch), ch)), "")
 
 

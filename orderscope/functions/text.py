@@ -123,7 +123,8 @@ def like_contains(text: Column, token: Column) -> Column:
     Tokens hold only ``[a-z0-9_]``, so no other LIKE metacharacter can occur.
     Null text never matches.
     """
-    return F.coalesce(F.like(text, F.concat(F.lit("%"), token, F.lit("%"))), F.lit(False))
+    wild = F.like(text, F.concat(F.lit("%"), token, F.lit("%")))
+    return F.coalesce(F.when(F.contains(token, F.lit("_")), wild).otherwise(F.contains(text, token)), F.lit(False))
 
 
 def count_like_hits(tokens: Column, text: Column) -> Column:

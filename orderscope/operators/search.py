@@ -1,15 +1,11 @@
 """Order search for a whole table of requests: exact id, PO and fuzzy paths,
 ranking, the final payload and match reasons.
 
-Fuzzy retrieval avoids a requests x orders nested loop.  The blob of an order
-is ``o_text + ' ' + place_text``: ``o_text`` (order id and PO) is order-level,
-``place_text`` (normalized names, alias, city, state, zip) depends only on the
-order's (customer, facility) "place".  Name tokens and blob keywords are
-matched against the few distinct place texts and joined back to orders by
-key; keywords that occur in an order id or PO are found through a gram index
-over ``o_text`` (extended into the place text by the longest ``_`` token, so
-a wildcard spanning the two parts is still found).  Only requests with no
-gate at all are compared with every order in their date and status window.
+Fuzzy retrieval avoids a requests x orders nested loop. Names, alias, city,
+state and zip depend only on an order's (customer, facility) "place", so tokens
+are matched with the few distinct places through a gram index and scored once
+per place. Orders then join by place, and only those that can still be among a
+request's best.
 """
 
 from __future__ import annotations
@@ -22,12 +18,11 @@ from pyspark.sql import functions as F
 from orderscope.functions.text import count_like_hits, drop_stop_words, search_blob
 from orderscope.operators.substring_index import substring_matches
 from orderscope.schemas import STATUS_PAYLOAD
+from orderscope.session import stored
 
 MAX_CANDIDATES = 200
 RERANK_POOL = 20
 PLACE_KEYS = ["customer_account_id", "facility_id"]
-# Most requests that compare against every order in a window in one broadcast batch.
-UNGATED_BROADCAST_ROWS = 100_000
 
 
 def search_index(fct: DataFrame) -> DataFrame:
@@ -113,104 +108,101 @@ def window_filter(req_prefix: str = "") -> Column:
     return c
 
 
-def _explode_tokens(req: DataFrame, col: str) -> DataFrame:
-    return req.select("request_id", F.explode(col).alias("token"))
-
-
-def _longest_wildcard_token(tokens: DataFrame) -> int:
-    row = tokens.where(F.col("token").contains("_")).agg(F.max(F.length("token"))).first()
-    return int(row[0] or 0)
-
-
-def fuzzy_candidate_pairs(fuzzy: DataFrame, index: DataFrame) -> DataFrame:
-    """(request_id, order_id) pairs that pass the gate (filters applied later)."""
-    gated = fuzzy.where(F.col("gate") != "none")
-    places = index.select(
-        *PLACE_KEYS, "customer_name_norm", "facility_name_norm", "place_text"
-    ).distinct()
-    place_orders = index.select("order_id", *PLACE_KEYS)
-
-    name_req = gated.where(F.col("gate") == "name")
-    f_tok = _explode_tokens(name_req, "ftoks")
-    c_tok = _explode_tokens(name_req, "ctoks")
-    f_hits = f_tok.join(
-        substring_matches(f_tok, places.select(*PLACE_KEYS, F.col("facility_name_norm").alias("text")), PLACE_KEYS),
-        "token",
-    )
-    c_hits = c_tok.join(
-        substring_matches(c_tok, places.select(*PLACE_KEYS, F.col("customer_name_norm").alias("text")), PLACE_KEYS),
-        "token",
+def _order_level_tokens(index: DataFrame) -> str:
+    """Pattern of the tokens that may occur in an order id or PO: digits,
+    wildcards and the few other characters that those texts hold."""
+    others = F.explode(F.split(F.regexp_replace("o_text", "[0-9\\s]", ""), ""))
+    found = sorted(r[0] for r in index.select(others.alias("c")).distinct().collect() if r[0])
+    return "^[0-9_" + "".join(f"\\x{{{ord(c):X}}}" for c in found) + "]+$"
+
+
+def _place_points(fuzzy: DataFrame, places: DataFrame) -> DataFrame:
+    """(request_id, place keys, points, gate) for every place that some token hits.
+
+    Name hits and hits in the place's part of the blob are the same for all
+    orders of a place, so they are scored once per place."""
+    hits = []
+    for tokens, text, points, gate in (
+        ("ftoks", "facility_name_norm", 20, F.lit(1)), ("ctoks", "customer_name_norm", 15, F.lit(1)),
+        ("place_toks", "place_text", 5, F.when(F.col("gate") == "blob", F.array_contains("ktoks", F.col("token")).cast("int")).otherwise(0)),
+    ):
+        asked = fuzzy.select("request_id", "gate", "ktoks", F.explode(tokens).alias("token"))
+        found = substring_matches(asked, places.select(*PLACE_KEYS, F.col(text).alias("text")), PLACE_KEYS)
+        hits.append(asked.join(found, "token").select("request_id", *PLACE_KEYS, F.lit(points).alias("points"), gate.alias("opens")))
+    # Requests without a gate, and those whose keywords may be found in an order id, look at every place.
+    whole = fuzzy.where("every_place").select("request_id").join(places.select(*PLACE_KEYS), F.lit(True))
+    hits.append(whole.select("request_id", *PLACE_KEYS, F.lit(0).alias("points"), F.lit(0).alias("opens")))
+    return hits[0].unionByName(hits[1]).unionByName(hits[2]).unionByName(hits[3]).groupBy("request_id", *PLACE_KEYS).agg(
+        F.sum("points").alias("points"), F.max("opens").alias("opens")
     )
 
-    blob_req = gated.where(F.col("gate") == "blob")
-    k_tok = _explode_tokens(blob_req, "ktoks")
-    k_place = k_tok.join(
-        substring_matches(k_tok, places.select(*PLACE_KEYS, F.col("place_text").alias("text")), PLACE_KEYS),
-        "token",
-    )
-    span = _longest_wildcard_token(k_tok)
-    o_text = F.col("o_text")
-    if span > 1:
-        o_text = F.concat(o_text, F.lit(" "), F.substring("place_text", 1, span - 1))
-    o_texts = index.select("order_id", o_text.alias("text"))
-    k_order = k_tok.join(substring_matches(k_tok, o_texts, ["order_id"]), "token").select("request_id", "order_id")
-
-    place_pairs = (
-        f_hits.select("request_id", *PLACE_KEYS)
-        .unionByName(c_hits.select("request_id", *PLACE_KEYS))
-        .unionByName(k_place.select("request_id", *PLACE_KEYS))
-        .distinct()
-    )
-    via_place = place_pairs.join(place_orders, PLACE_KEYS).select("request_id", "order_id")
-    return via_place.unionByName(k_order).distinct()
-
 
-def score_column(as_of: dt.datetime) -> Column:
-    as_of_date = F.lit(as_of.date() if isinstance(as_of, dt.datetime) else as_of)
-    recent = F.datediff(as_of_date, F.to_date("status_last_updated_ts")) <= 30
+def _least_scores(scored: DataFrame, index: DataFrame, k: int) -> DataFrame:
+    """Per request the greatest score that at least ``k`` of its orders reach, from
+    the number of orders per place, status and bonus; nothing below it can be a result."""
+    counts = index.groupBy(*PLACE_KEYS, "status_key", "bonus").agg(F.count(F.lit(1)).alias("n"))
+    all_statuses = counts.groupBy(*PLACE_KEYS, "bonus").agg(F.sum("n").alias("n")).withColumn("status_key", F.lit("*"))
+    reached = Window.partitionBy("request_id").orderBy(F.col("score").desc())
     return (
-        F.when(F.col("status").isNotNull() & F.col("r_status").isNotNull(), 25).otherwise(0)
-        + 20 * count_like_hits(F.col("ftoks"), F.col("facility_name_norm"))
-        + 15 * count_like_hits(F.col("ctoks"), F.col("customer_name_norm"))
-        + 5 * count_like_hits(F.col("ttoks"), F.col("search_blob"))
-        + F.when(F.coalesce(recent, F.lit(False)), 5).otherwise(0)
-        + F.when(F.coalesce(F.col("priority_flag"), F.lit(False)), 3).otherwise(0)
-    ).cast("double")
+        scored.join(counts.unionByName(all_statuses), [*PLACE_KEYS, "status_key"])
+        .groupBy("request_id", (F.col("points") + F.col("bonus")).alias("score")).agg(F.sum("n").alias("n"))
+        .withColumn("upto", F.sum("n").over(reached)).where(F.col("upto") >= k)
+        .groupBy("request_id").agg(F.max("score").alias("least"))
+    )
 
 
 def retrieve_candidates(
-    lookups: DataFrame, fct: DataFrame, as_of: dt.datetime, k: int = MAX_CANDIDATES
+    lookups: DataFrame, fct: DataFrame, as_of: dt.datetime, k: int = MAX_CANDIDATES, prune: bool = True
 ) -> DataFrame:
     """Fuzzy path: gate, filter and score orders; best ``k`` per request by
-    score descending, then order id."""
-    fuzzy = fuzzy_requests(lookups).cache()
-    index = search_index(fct).cache()
-    req_cols = fuzzy.select(
-        "request_id", "ftoks", "ctoks", "ttoks",
-        F.col("status").alias("r_status"), F.col("date_start").alias("r_date_start"),
-        F.col("date_end").alias("r_date_end"),
+    score descending, then order id.
+
+    The score is a place's points plus what depends on the order: a bonus for
+    recent and priority orders, and free-text tokens that occur in its ids. For
+    requests without date window and without such tokens, scores are known from
+    counts alone. They leave out places and bonuses that cannot reach the first
+    ``k``, and orders that ``k`` equal ones precede. Other requests look at all
+    orders of their places. ``prune=False`` treats all requests that way.
+    """
+    recent = F.datediff(F.lit(as_of.date()), F.to_date("status_last_updated_ts")) <= 30
+    bonus = F.when(F.coalesce(recent, F.lit(False)), 5).otherwise(0) + F.when(F.coalesce("priority_flag", F.lit(False)), 3).otherwise(0)
+    index = stored(search_index(fct).withColumns({"bonus": bonus, "status_key": F.lower("status")}), "search_index")
+    by_order = _order_level_tokens(index)
+    fuzzy = stored(fuzzy_requests(lookups).withColumns({
+        "order_toks": F.filter("ttoks", lambda t: t.rlike(by_order)), "place_toks": F.filter("ttoks", lambda t: ~t.rlike(by_order)),
+    }).withColumns({
+        "order_gate": F.when(F.col("gate") == "blob", F.array_intersect("ktoks", "order_toks")).otherwise(F.array().cast("array<string>")),
+        "status_key": F.coalesce("status", F.lit("*")),
+    }).withColumns({
+        "every_place": (F.col("gate") == "none") | (F.size("order_gate") > 0),
+        "counted": F.lit(prune) & F.col("date_start").isNull() & F.col("date_end").isNull() & (F.size("order_toks") == 0),
+    }), "fuzzy_requests")
+    places = index.select(*PLACE_KEYS, "customer_name_norm", "facility_name_norm", "place_text").distinct()
+    asked = fuzzy.select("request_id", "gate", "order_gate", "order_toks", "counted", "status_key", F.col("status").alias("r_status"), F.col("date_start").alias("r_date_start"), F.col("date_end").alias("r_date_end"))
+    scored = _place_points(fuzzy, places).join(asked, "request_id").where((F.col("opens") == 1) | (F.col("gate") == "none") | (F.size("order_gate") > 0))
+    scored = stored(scored, "scored_places")
+    status_points = F.when(F.col("r_status").isNotNull(), 25).otherwise(0)
+
+    counted = scored.where("counted")
+    order_cols = index.select("order_id", *PLACE_KEYS, "status", "order_created_ts", "bonus", "search_blob")
+    first = lambda *by: F.row_number().over(Window.partitionBy(*PLACE_KEYS, "bonus", *by).orderBy("order_id"))
+    heads = index.select("order_id", *PLACE_KEYS, "bonus", F.col("status_key").alias("own_status"), first().alias("nth"), first("status_key").alias("nth_of_status")).where(F.col("nth_of_status") <= k)
+    reach = F.filter(F.array(*(F.lit(b) for b in (0, 3, 5, 8))), lambda b: F.col("points") + b >= F.coalesce("least", F.lit(0)))
+    few = (
+        counted.join(_least_scores(counted, index, k), "request_id", "left")
+        .select("request_id", *PLACE_KEYS, "points", "r_status", F.explode(reach).alias("bonus"))
+        .join(heads, [*PLACE_KEYS, "bonus"])
+        .where(F.when(F.col("r_status").isNull(), F.col("nth") <= k).otherwise(F.col("own_status") == F.col("r_status")))
+        .select("request_id", "order_id", (F.col("points") + F.col("bonus") + status_points).cast("double").alias("score"))
     )
-    order_cols = index.select(
-        "order_id", "status", "order_created_ts", "status_last_updated_ts", "priority_flag",
-        "facility_name_norm", "customer_name_norm", "search_blob",
+    opened = (F.col("opens") == 1) | (F.col("gate") == "none") | (count_like_hits(F.col("order_gate"), F.col("search_blob")) > 0)
+    rest = (
+        scored.where("not counted").drop("status_key").join(order_cols, PLACE_KEYS).where(window_filter("r_") & opened)
+        .select("request_id", "order_id", (F.col("points") + F.col("bonus") + status_points + 5 * count_like_hits(F.col("order_toks"), F.col("search_blob"))).cast("double").alias("score"))
     )
-    pairs = fuzzy_candidate_pairs(fuzzy, index)
-    gated = pairs.join(req_cols, "request_id").join(order_cols, "order_id")
-
-    ungated_req = req_cols.join(fuzzy.where(F.col("gate") == "none").select("request_id"), "request_id").cache()
-    n_ungated = ungated_req.count()
-    if n_ungated:
-        side = F.broadcast(ungated_req) if n_ungated <= UNGATED_BROADCAST_ROWS else ungated_req
-        ungated = order_cols.join(side, window_filter("r_"))
-        cands = gated.unionByName(ungated)
-    else:
-        cands = gated
-    cands = cands.where(window_filter("r_"))
-    scored = cands.select("request_id", "order_id", score_column(as_of).alias("score"))
     w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("order_id").asc())
     return (
-        scored.withColumn("rank", F.row_number().over(w))
-        .where(F.col("rank") <= k)
+        few.unionByName(rest).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
         .select("request_id", F.col("rank").cast("int").alias("rank"), "order_id", "score")
     )
 

@@ -42,29 +42,31 @@ def upsert_order_snapshot(
 ) -> DataFrame:
     """Merge ``order_fact`` into ``table_dir`` one load batch at a time.
 
-    Batches are the load months of ``created_at`` unless ``batch_key`` is
-    given (the merged result does not depend on the split).  Each merged snapshot is written as a new version folder and the
-    batch is recorded in a small commit file only after the write succeeded,
-    so a restart resumes at the first uncommitted batch and a rerun of a
-    committed batch is skipped.
+    Batches are the load months of ``created_at`` unless ``batch_key`` is given
+    (the merged result does not depend on the split). Each merged snapshot is
+    written as a new version folder, and the batch is recorded with a checksum of
+    its rows only after that. A restart goes on at the first batch that is not
+    recorded, a rerun of the same rows is skipped, and a month that has got new
+    rows since is merged again.
     """
     key = batch_key if batch_key is not None else F.trunc(F.to_date("created_at"), "month")
     keyed = order_fact.withColumn("_batch", key.cast("string"))
-    batches = [r[0] for r in keyed.select("_batch").distinct().orderBy("_batch").collect()]
+    checksum = F.sum(F.xxhash64(*order_fact.columns).cast("decimal(38,0)")).cast("string")
+    batches = keyed.groupBy("_batch").agg(F.concat_ws(":", F.count(F.lit(1)), checksum).alias("rows")).orderBy("_batch").collect()
     commit_dir = os.path.join(table_dir, "_commits")
     committed = _committed(spark, commit_dir)
     current = None
     if committed:
         current = spark.read.parquet(os.path.join(table_dir, f"v{len(committed):05d}"))
-    for b in batches:
-        if b in committed:
+    for name, rows_seen in batches:
+        batch = f"{name}:{rows_seen}"
+        if batch in committed:
             continue
-        rows = keyed.where(F.col("_batch").eqNullSafe(F.lit(b))).drop("_batch")
-        merged = merge_batch(current, rows)
+        rows = keyed.where(F.col("_batch").eqNullSafe(F.lit(name))).drop("_batch")
         target = os.path.join(table_dir, f"v{len(committed) + 1:05d}")
-        merged.write.mode("overwrite").parquet(target)
-        committed = committed + [b]
-        _commit(spark, commit_dir, len(committed), b)
+        merge_batch(current, rows).write.mode("overwrite").parquet(target)
+        committed = committed + [batch]
+        _commit(spark, commit_dir, len(committed), batch)
         current = spark.read.parquet(target)
     if current is None:
         return latest_order_versions(order_fact.limit(0)).select(*ORDER_COLUMNS)

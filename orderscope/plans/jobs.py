@@ -18,14 +18,18 @@ from orderscope.functions.text import (
     tokenize,
 )
 from orderscope.operators import evaluation as ev
+from orderscope.operators import free_text as ft
 from orderscope.operators import language as lang
+from orderscope.operators import metric_answers
 from orderscope.operators import metrics as M
 from orderscope.operators import model_output as mo
 from orderscope.operators import quality as Q
+from orderscope.operators import reports
 from orderscope.operators import requests as rq
 from orderscope.operators import search as srch
 from orderscope.operators import staging as stg
 from orderscope.operators import traces as tr
+from orderscope.operators.marts import cluster_keys_fct, materialize
 from orderscope.operators.marts import fct_orders as build_fct
 from orderscope.operators.marts import order_search_view as build_view
 from orderscope.operators.marts import raw_search_view as build_raw_view
@@ -35,7 +39,7 @@ from orderscope.plans import marts as mart_plan
 from orderscope.plans import traces as trace_plan
 from orderscope.plans.search import AS_OF, match_payload, run_search, search_results
 from orderscope.schemas import STATUS_PAYLOAD
-from orderscope.session import work_path
+from orderscope.session import stored, work_path
 from orderscope.sources.raw import SOURCE_TABLES, conform, defaults_filled, load_table, read_source, read_sources
 
 TRACE_AS_OF = dt.datetime(2026, 1, 29, 0, 0)
@@ -67,9 +71,10 @@ def _run(spark: SparkSession, d: str):
 
 # ---------------------------------------------------------------- sources, staging, marts
 
-def conform_sources(spark: SparkSession, d: str) -> DataFrame:
-    """Typed load of the six raw tables into conformed tables, with counts."""
-    target = work_path(spark, "conformed")
+def conform_sources(spark: SparkSession, d: str, target: str | None = None) -> DataFrame:
+    """Typed load of the six raw tables, appended to the conformed tables in
+    ``target`` (a new folder if none is given), with counts."""
+    target = target or work_path(spark, "conformed")
     load_ts = dt.datetime(2026, 3, 21, 0, 0)
     rows = []
     for name in SOURCE_TABLES:
@@ -107,8 +112,11 @@ def stg_order_items(spark, d):
     return stg.stg_order_items(read_source(spark, d, "order_item_fact"))
 
 
-def fct_orders(spark, d):
-    return _fct(spark, d)
+def fct_orders(spark, d, target: str | None = None):
+    """Write fct_orders clustered by creation day and status, and read it back."""
+    target = target or work_path(spark, "fct_orders")
+    materialize(_fct(spark, d), target, cluster_keys_fct())
+    return spark.read.parquet(target)
 
 
 def order_search_view(spark, d):
@@ -126,8 +134,9 @@ def build_marts(spark, d):
     return spark.read.parquet(paths["fct_orders"])
 
 
-def upsert_order_snapshot(spark, d):
-    return merge_snapshots(spark, read_source(spark, d, "order_fact"), work_path(spark, "order_snapshot"))
+def upsert_order_snapshot(spark, d, table_dir: str | None = None):
+    """Merge the order rows into the snapshot in ``table_dir``; a later call goes on from there."""
+    return merge_snapshots(spark, read_source(spark, d, "order_fact"), table_dir or work_path(spark, "order_snapshot"))
 
 
 def order_status_lookup(spark, d):
@@ -257,7 +266,7 @@ def priority_rate_by_account_type(spark, d):
 
 def answer_metric_requests(spark, d):
     parsed = mo.normalize_metric_requests(read_source(spark, d, "model_responses"))
-    return lang.answer_metric_requests(parsed, _frames(spark, d))
+    return metric_answers.answer_metric_requests(parsed, _frames(spark, d))
 
 
 # ---------------------------------------------------------------- model answers
@@ -323,8 +332,8 @@ def complete_prompts(spark, d):
 
 
 def extract_fields_model(spark, d):
-    raw = _raw(spark, d)
-    return lang.extract_fields(_requests(spark, d), raw["customer_dim"], raw["facility_dim"])
+    """Fields of every free text. Without a language model, patterns and known names are used."""
+    return free_text_fields(spark, d)
 
 
 def rerank_model(spark, d):
@@ -346,16 +355,49 @@ def reuse_reranks(spark, d):
     return lang.reuse_reranks(rer, q)
 
 
+def free_text_fields(spark, d):
+    raw = _raw(spark, d)
+    return ft.free_text_fields(_requests_with_text(spark, d), raw["customer_dim"], raw["facility_dim"])
+
+
+def _requests_with_text(spark, d):
+    return rq.earliest_received(read_source(spark, d, "search_requests").where(rq.has_text(F.col("free_text"))))
+
+
+def _filled_requests(spark, d):
+    """Requests with fields read from their texts, stored once: a search reads them many times."""
+    return stored(ft.fill_from_text(_requests(spark, d), free_text_fields(spark, d)), "filled_requests")
+
+
+def search_free_text(spark, d):
+    """Search results after ids, names and dates are read from the free texts."""
+    return search_results(run_search(_filled_requests(spark, d), _fct(spark, d), AS_OF))
+
+
+def metric_question_requests(spark, d):
+    routed = rq.route_requests(_requests(spark, d)).where("route = 'metric'").select("request_id")
+    return ft.metric_question_requests(_requests(spark, d).join(routed, "request_id"))
+
+
 def search_orders_with_model(spark, d):
-    """Full search with the offline models standing in for a language model."""
-    fct = _fct(spark, d)
-    base = _run(spark, d)
+    """Full search: fields read from free text fill the request, and the model's
+    order of the candidates decides. The offline models stand in for a language model."""
+    requests, fct = _filled_requests(spark, d), _fct(spark, d)
+    base = run_search(requests, fct, AS_OF)
     q = rq.summarize_request(base.requests).select("request_id", "query_text")
     reranked = lang.rerank_with_model(base.pool, build_view(fct), q, lang.offline_rerank_model)
-    run = run_search(read_source(spark, d, "search_requests"), fct, AS_OF, reranked=reranked.select("request_id", "ranked_ids", "rationale"))
+    run = run_search(requests, fct, AS_OF, reranked=reranked.select("request_id", "ranked_ids", "rationale"))
     return search_results(run)
 
 
+def delivery_performance(spark, d):
+    return reports.delivery_performance(_fct(spark, d), SPINE_AS_OF)
+
+
+def model_answer_quality(spark, d):
+    return reports.model_answer_quality(_responses(spark, d))
+
+
 # ---------------------------------------------------------------- traces
 
 def _traces(spark, d):
@@ -382,9 +424,9 @@ def trace_latency_approx(spark, d):
     return tr.trace_latency_approx(_traces(spark, d))
 
 
-def ingest_trace_log(spark, d):
-    """Append the trace log day by day, then replay it whole: the replay adds nothing."""
-    log_path = work_path(spark, "trace_log")
+def ingest_trace_log(spark, d, log_path: str | None = None):
+    """Append the trace log day by day to ``log_path``, then replay it whole: the replay adds nothing."""
+    log_path = log_path or work_path(spark, "trace_log")
     traces = _traces(spark, d)
     days = [r[0] for r in traces.select(F.to_date("created_at").alias("d")).distinct().orderBy("d").collect()]
     chunk = max(1, len(days) // 4)
@@ -438,8 +480,12 @@ def search_orders(spark, d):
     return search_results(run)
 
 
-def validate_requests(spark, d):
-    return rq.validate_requests(_requests(spark, d))
+def validate_requests(spark, d, quarantine: str | None = None):
+    """Verdict per request; invalid ones are written to ``quarantine`` with their error."""
+    checked = rq.validate_requests(_requests(spark, d))
+    rejected = _requests(spark, d).join(checked.where(~F.col("valid")).select("request_id", "error"), "request_id")
+    rejected.write.mode("append").parquet(quarantine or work_path(spark, "rejected_requests"))
+    return checked
 
 
 def route_requests(spark, d):
@@ -465,6 +511,11 @@ def retrieve_candidates(spark, d):
     return srch.retrieve_candidates(lk, _fct(spark, d), AS_OF)
 
 
+def fuzzy_candidates_pruned(spark, d):
+    """The fuzzy path's candidates, with orders that cannot reach a result left out early."""
+    return srch.retrieve_candidates(rq.lookup_requests(_requests(spark, d)), _fct(spark, d), AS_OF)
+
+
 def candidate_counts(spark, d):
     run = _run(spark, d)
     return srch.candidate_counts(run.lookups, run.candidates)
@@ -490,10 +541,11 @@ def request_fingerprints(spark, d):
     return rq.request_fingerprints(_requests(spark, d))
 
 
-def build_traces(spark, d):
+def build_traces(spark, d, log_path: str | None = None):
+    """One trace per request served, added to the log in ``log_path`` unless it is there already."""
     run = _run(spark, d)
     traces = trace_plan.build_traces(run.requests, run)
-    log_path = work_path(spark, "trace_log")
+    log_path = log_path or work_path(spark, "trace_log")
     tr.append_new_traces(spark, traces, log_path)
     tr.append_new_traces(spark, traces, log_path)
     return traces.select(*trace_plan.TRACE_OUTPUT)

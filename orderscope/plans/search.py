@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from orderscope.operators import requests as rq
 from orderscope.operators import search as srch
 from orderscope.operators.marts import order_search_view
+from orderscope.session import stored
 
 AS_OF = dt.datetime(2026, 3, 21, 0, 0)
 
 
 @dataclass
 class SearchRun:
-    """Every intermediate of one search run, all lazy DataFrames."""
+    """Every intermediate of one search run; lookups and candidates are stored tables."""
 
     requests: DataFrame
     validated: DataFrame
@@ -40,8 +41,8 @@ def run_search(
     fetch the payload and attach reasons for every request at once."""
     reqs = rq.earliest_received(search_requests)
     validated = rq.validate_requests(reqs)
-    lookups = rq.lookup_requests(reqs).cache()
-    candidates = srch.all_candidates(lookups, fct, as_of).cache()
+    lookups = stored(rq.lookup_requests(reqs), "lookups")
+    candidates = stored(srch.all_candidates(lookups, fct, as_of), "candidates")
     pool = srch.rerank_pool(lookups, candidates)
     rr = reranked if reranked is not None else srch.default_rerank(pool)
     chosen = srch.choose_top_n(lookups, candidates, rr)

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -36,7 +37,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "order
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the cluster's checkpoint folder, creating a private one only when none is set."""
+    """Return the cluster's checkpoint folder. Only a local session without one gets a private folder."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
@@ -45,6 +46,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
+    if not re.fullmatch(r"local(\[.*\])?", sc.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
     private = tempfile.mkdtemp(prefix="orderscope-ckpt-", dir="/tmp")
     sc.setCheckpointDir(private)
     return sc.getCheckpointDir() or private
@@ -56,6 +59,14 @@ def work_path(spark: SparkSession, name: str) -> str:
     return os.path.join(base, "tables", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that is used several times to the shared folder and read it
+    back: it is computed once, plans stay small, and lost executors cost nothing."""
+    path = work_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers (once per
     session): Arrow-batched helpers are pickled by reference to their module."""

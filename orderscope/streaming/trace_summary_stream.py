@@ -1,23 +1,21 @@
 """Hourly trace summary maintained over the trace log read as a stream.
 
-The exact percentiles need every row of an hour, so each micro-batch first
-appends its rows to a raw table (per batch id, so replays overwrite
-themselves).  The event-time watermark is the greatest ``created_at`` seen
-minus the allowed lateness; hours that end at or before it and were not
-emitted yet are summarized from the stored rows and written once.  When the
-input is exhausted the remaining hours are closed and emitted.  Rows arriving
-later than the lateness bound are still stored (never lost) in the raw table.
+The exact percentiles need every row of an hour, and rows may arrive however
+late, so an hour is complete only when the input is. Each micro-batch stores its
+rows in a raw table (per batch id, so replays overwrite themselves). Once the
+caller says that the input is complete and all of it has been read, every hour
+is summarized and written, once. Until then a stopped stream goes on from its
+checkpoint.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.operators.traces import hour_bucket, hourly_summary
+from orderscope.operators.traces import hourly_summary
 from orderscope.schemas import TRACE_LOG
 
 
@@ -25,7 +23,7 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)
     except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if any(x in str(exc) for x in ("PATH_NOT_FOUND", "does not exist", "UNABLE_TO_INFER_SCHEMA")):
             return None
         raise
 
@@ -40,40 +38,23 @@ def _write(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def emit_closed_hours(spark: SparkSession, out_dir: str, batch_id: int, watermark) -> None:
-    """Summarize and write hours ending at or before ``watermark`` not yet emitted
-    (``watermark=None`` closes every hour)."""
-    raw = spark.read.parquet(os.path.join(out_dir, "raw"))
-    summary_path = os.path.join(out_dir, "summary")
-    emitted = _read_or_none(spark, summary_path)
-    rows = raw.withColumn("_h", hour_bucket(F.col("created_at")))
-    if watermark is not None:
-        rows = rows.where(F.col("_h") + F.expr("interval 1 hour") <= F.lit(watermark))
-    if emitted is not None:
-        done = emitted.where(F.col("batch_id") != batch_id).select(F.col("hour_bucket").alias("_h"))
-        rows = rows.join(done, "_h", "left_anti")
-    _write(hourly_summary(rows.drop("_h", "batch_id")), summary_path, batch_id)
-
-
-def trace_summary_stream(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                         lateness: dt.timedelta = dt.timedelta(days=1), files_per_batch: int = 1) -> DataFrame:
-    raw_path = os.path.join(out_dir, "raw")
+def trace_summary_stream(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1, complete: bool = True
+) -> DataFrame | None:
+    """Read what has arrived since the last run; with ``complete``, also close all
+    hours and return their summary. Hours that are written already stay as they
+    are, so calling again after a stop neither repeats nor loses any."""
+    raw_path, summary_path = os.path.join(out_dir, "raw"), os.path.join(out_dir, "summary")
     stream = spark.readStream.schema(TRACE_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    last = {"id": -1}
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _write(batch, raw_path, batch_id)
-        newest = spark.read.parquet(raw_path).agg(F.max("created_at")).first()[0]
-        if newest is not None:
-            emit_closed_hours(spark, out_dir, batch_id, newest - lateness)
-        last["id"] = batch_id
-
-    q = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint_dir).start()
-    try:
-        q.processAllAvailable()
-    finally:
-        q.stop()
-    if _read_or_none(spark, raw_path) is not None:
-        emit_closed_hours(spark, out_dir, 1_000_000_000, None)
-    summary = spark.read.parquet(os.path.join(out_dir, "summary"))
-    return summary.drop("batch_id")
+    query = (
+        stream.writeStream.foreachBatch(lambda batch, batch_id: _write(batch, raw_path, batch_id))
+        .option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
+    )
+    query.awaitTermination()
+    if not complete:
+        return None
+    if _read_or_none(spark, summary_path) is None:
+        raw = _read_or_none(spark, raw_path)
+        rows = spark.createDataFrame([], TRACE_LOG) if raw is None else raw.drop("batch_id")
+        hourly_summary(rows).write.mode("append").parquet(summary_path)
+    return spark.read.parquet(summary_path)
