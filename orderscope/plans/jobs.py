@@ -379,6 +379,14 @@ def metric_question_requests(spark, d):
     return ft.metric_question_requests(_requests(spark, d).join(routed, "request_id"))
 
 
+def metric_questions_answered(spark, d):
+    """Figures for every metric question, for exactly the orders it asks about."""
+    questions = stored(metric_question_requests(spark, d), "metric_questions")
+    found = stored(free_text_fields(spark, d), "free_text_fields")
+    texts = _requests(spark, d).select("request_id", normalize_folded(F.col("free_text")).alias("t"))
+    return metric_answers.answer_metric_questions(questions, found, texts, _frames(spark, d))
+
+
 def search_orders_with_model(spark, d):
     """Full search: fields read from free text fill the request, and the model's
     order of the candidates decides. The offline models stand in for a language model."""
@@ -457,7 +465,8 @@ def check_references(spark, d):
 
 def model_health(spark, d):
     raw = _raw(spark, d)
-    marts = mart_plan.mart_frames(raw)
+    tested = ("order_id", "order_item_id", "status", "customer_account_id", "facility_id", "contact_id", "product_id")
+    marts = {n: stored(f.select(*(c for c in f.columns if c in tested)), n) for n, f in mart_plan.mart_frames(raw).items()}
     health = Q.model_health(mart_plan.health_specs(raw, marts)).cache()
     health.write.mode("overwrite").parquet(work_path(spark, "model_health"))
     return health

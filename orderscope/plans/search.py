@@ -59,10 +59,3 @@ def search_results(run: SearchRun) -> DataFrame:
 def match_payload(run: SearchRun) -> DataFrame:
     """Final matches with the 16-field payload (without internal columns)."""
     return run.matches.drop("rationale_text", "path")
-
-
-def chosen_ids(run: SearchRun) -> DataFrame:
-    """Chosen order ids per request in rank order."""
-    return run.matches.groupBy("request_id").agg(
-        F.array_sort(F.collect_list(F.struct("rank", "order_id"))).alias("_c")
-    ).select("request_id", F.transform("_c", lambda x: x["order_id"]).alias("chosen_order_ids"))
