@@ -1,4 +1,3 @@
-
 from orderscope.functions import text as X
 
 
