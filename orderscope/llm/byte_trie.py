@@ -34,6 +34,21 @@ def _runs(keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
 
 
+def shares(keys: np.ndarray, counts: np.ndarray, sizes: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each size the distinct last bytes of the grams, sorted, and how often
+    each follows its context, less the discount."""
+    found = []
+    for size in sizes:
+        short = suffix(keys, size)
+        order = np.argsort(short)
+        first = _runs(short[order])
+        short, n = short[order][first], np.add.reduceat(counts[order], first) if len(first) else counts
+        first = _runs(short >> np.uint64(8))
+        total = np.repeat(np.add.reduceat(n, first), np.diff(np.r_[first, len(n)])) if len(first) else n
+        found.append((short, (n - DISCOUNT) / total))
+    return found
+
+
 class Places:
     """Hash table from distinct keys to their positions, for many keys at a time."""
 
@@ -70,6 +85,17 @@ class Places:
         return found
 
 
+class HeldGrams:
+    """Log probabilities of some grams of the greatest size, as the full trie has them."""
+
+    def __init__(self, keys: np.ndarray, shares: np.ndarray):
+        self.grams, self.costs = Places(keys), np.append(np.log(shares), np.nan)
+
+    def log_probability(self, wanted: np.ndarray) -> np.ndarray:
+        """Natural logarithm of each gram's last byte given its context; not a number where the gram is not held."""
+        return self.costs[self.grams.find(wanted)]
+
+
 @dataclass
 class Level:
     """Log probabilities of the grams of one order, and what a byte that its
@@ -89,11 +115,11 @@ class ByteTrie:
 
     `shares` has, from the shortest grams to the longest, sorted grams and how
     often each follows its context, less the discount. What the grams of a
-    context lack to one is its escape, so rare grams may be left out."""
+    context lack to one is its escape. They continue the levels of `shorter`, if given."""
 
-    def __init__(self, shares: list[tuple[np.ndarray, np.ndarray]]):
-        self.levels: list[Level] = []
-        for k, (keys, share) in enumerate(shares):
+    def __init__(self, shares: list[tuple[np.ndarray, np.ndarray]], shorter: ByteTrie | None = None):
+        self.levels: list[Level] = list(shorter.levels) if shorter else []
+        for k, (keys, share) in enumerate(shares, len(self.levels)):
             self.levels.append(self._level(k, keys, share))
 
     def _level(self, k: int, keys: np.ndarray, shares: np.ndarray) -> Level:

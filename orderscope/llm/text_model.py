@@ -7,17 +7,21 @@ expected again, the more so the longer this has held true. What escapes from
 there is coded by a trie of byte contexts counted over the whole training part
 of the corpus.
 
-All counting is distributed. The trie that every task holds leaves out grams
-below a fixed share of all grams, so it has at most `1 / GRAM_SHARE` entries per
-length however large the corpus is. Word counts, used for the unigram baseline,
-are complete: words above a fixed share of all words are held by the tasks, and
-the rarer ones are joined to the full table of counts.
+All counting is distributed, and every gram counts however rare it is. Tasks
+hold the probabilities of grams above a fixed share of all grams, at most
+`1 / GRAM_SHARE` of them however large the corpus is. Bytes after other contexts
+are sent to the shard of the full trie that has all grams whose context ends in
+the same three bytes. Grams of up to three bytes are few in any text, so each
+shard has them all. Word counts, used for the unigram baseline, are split the
+same way: words above a fixed share of all words are held by the tasks, and the
+rarer ones are joined to the full table of counts.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 
 import numpy as np
@@ -25,13 +29,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm.byte_trie import ByteTrie, grams, suffix
+from orderscope.llm.byte_trie import DISCOUNT, ByteTrie, HeldGrams, grams, shares, suffix
 from orderscope.llm.shared import prepare, stored, table
 
 #: Context bytes of the trie, and of the document's own past.
 ORDER, RECENT = 5, 7
 GRAM_SHARE, WORD_SHARE = 2.0**-22, 2.0**-21
-DISCOUNT = 0.5
+#: Context bytes that choose a shard of the trie, and the distinct grams that a shard has on average, at most.
+SHARD_BYTES, SHARD_GRAMS, LEAST_SHARDS = 3, 1 << 20, 16
 #: Bytes of text looked at together; longer texts go in pieces, and a piece knows only its own past.
 PIECE, COUNTED = 1 << 20, 1 << 23
 #: Trust in the document's own past after r right guesses in a row: (r + 0.3) / (r + 3).
@@ -109,38 +114,89 @@ class RecentPast:
         hit[self.at[self.right]] = True
         place = np.arange(len(keys))
         run = place - np.maximum.accumulate(np.where(hit, -1, place)) if len(keys) else place
-        run = np.r_[0, run[:-1]][self.at]
-        self.trust = (run + TRUST[0]) / (run + TRUST[1])
+        self.run = np.r_[0, run[:-1]][self.at]
 
 
-def log_scores(trie: ByteTrie, parts: list[bytes]) -> np.ndarray:
-    """Decimal logarithm of each part's probability."""
+#: A byte to be coded: its gram, above it the byte that the past expects and whether it expects any; right guesses before; row of its text.
+CODED = np.dtype([("gram", "<u8"), ("run", "<u4"), ("row", "<i8")])
+GUESS, GUESSED = np.uint64(8 * (ORDER + 1)), np.uint64(1 << 8 * (ORDER + 2))
+
+
+def to_code(parts: list[bytes], rows: np.ndarray) -> np.ndarray:
+    """The parts' bytes, as CODED."""
     keys = _grams(parts)
     part = np.repeat(np.arange(len(parts)), [len(p) - RECENT for p in parts])
-    score = trie.log_probability(suffix(keys, ORDER + 1))
     past = RecentPast(keys, part)
-    guessed = (suffix(keys[past.at], ORDER + 1) & ~np.uint64(255)) | past.guess
+    coded = np.zeros(len(keys), CODED)
+    coded["gram"], coded["row"] = suffix(keys, ORDER + 1), rows[part]
+    coded["gram"][past.at] |= (past.guess << GUESS) | GUESSED
+    coded["run"][past.at] = past.run
+    return coded
+
+
+def byte_scores(trie: ByteTrie | HeldGrams, coded: np.ndarray) -> np.ndarray:
+    """Natural logarithm of each byte's probability; not a number where held grams do not tell it."""
+    gram = suffix(coded["gram"], ORDER + 1)
+    score = trie.log_probability(gram)
+    at = np.flatnonzero(coded["gram"] & GUESSED)
+    guess, run = (coded["gram"][at] >> GUESS) & np.uint64(255), coded["run"][at].astype(float)
+    guessed = (gram[at] & ~np.uint64(255)) | guess
     usual = np.exp(trie.log_probability(guessed))
-    trust = np.maximum(past.trust, usual)
-    missed = score[past.at] + np.log1p(-trust) - np.log(np.maximum(1 - usual, 1e-12))
-    score[past.at] = np.where(past.right, np.log(trust), missed)
+    trust = np.maximum((run + TRUST[0]) / (run + TRUST[1]), usual)
+    missed = score[at] + np.log1p(-trust) - np.log(np.maximum(1 - usual, 1e-12))
+    score[at] = np.where(guessed == gram[at], np.log(trust), missed)
+    return score
+
+
+def log_scores(trie: ByteTrie | HeldGrams, parts: list[bytes], rows: np.ndarray | None = None, rest: Callable[[np.ndarray], None] | None = None) -> np.ndarray:
+    """Decimal logarithm of each part's probability. Bytes that held grams do not
+    tell are left out and given to `rest`, with the parts' `rows`."""
+    coded = to_code(parts, np.zeros(len(parts), np.int64) if rows is None else rows)
+    part = np.repeat(np.arange(len(parts)), [len(p) - RECENT for p in parts])
+    score = byte_scores(trie, coded)
+    if rest:
+        open_ = np.isnan(score)
+        rest(coded[open_])
+        score[open_] = 0
     return np.bincount(part, score, len(parts)) / np.log(10)
 
 
-SCORED = "row long, word binary, n long, n_tokens long, n_known long, base_score double, score double"
+def _shard(context, shards: int):
+    """Shard of a context's last bytes, the same for columns and arrays."""
+    return context * 0x9E3779B1 % 0x7FFFFFFF % shards
+
+
+def _packed(coded: np.ndarray) -> bytes:
+    """Byte by byte of the records, which packs well."""
+    return zlib.compress(coded.view(np.uint8).reshape(-1, CODED.itemsize).T.tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    columns = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(CODED.itemsize, -1)
+    return np.ascontiguousarray(columns.T).view(CODED).ravel()
+
+
+SCORED = "row long, word binary, n long, n_tokens long, n_known long, base_score double, score double, shard int, coded binary"
 
 
-def _score(trie, common):
-    """A row for each piece of a text, the first with what the task knows of its words, and one for each rarer word."""
+def _score(held_grams, common, shards: int):
+    """A row for each piece of a text, the first with what the task knows of its words,
+    one for each rarer word, and for each shard one with the bytes that it is to code."""
 
     def flush(rest: pa.Array, parts: list[bytes], facts: list[tuple], rare: list[tuple]) -> pa.RecordBatch:
         # A piece's own row has a word that no text can hold, so that it meets no count.
         rows = [(f[0], b" %d" % f[0], 0, *f[1:-1]) for f in facts] + [(*r, 0, 0, 0.0) for r in rare]
-        columns = list(zip(*rows)) + [np.concatenate([log_scores(trie.value, parts), np.zeros(len(rare))])]
+        open_ = []
+        scores = log_scores(held_grams.value, parts, np.array([f[0] for f in facts], np.int64), open_.append)
+        shard = _shard((open_[0]["gram"] >> np.uint64(8) & np.uint64((1 << 8 * SHARD_BYTES) - 1)).view(np.int64), shards)
+        order = np.argsort(shard, kind="stable")
+        used, first = np.unique(shard[order], return_index=True)
+        sent = [(None, None, 0, 0, 0, 0.0, 0.0, s, _packed(c)) for s, c in zip(used.tolist(), np.split(open_[0][order], first[1:]))]
+        rows = [(*r, score, None, None) for r, score in zip(rows, [*scores.tolist(), *repeat(0.0, len(rare))])] + sent
         fields = [f.split() for f in SCORED.split(", ")]
-        kinds = {"long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
-        made = [pa.array(c, kinds[kind]) for c, (_, kind) in zip(columns, fields)]
-        at = pa.array([f[-1] for f in facts] + [None] * len(rare), pa.int64())
+        kinds = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary(), "double": pa.float64()}
+        made = [pa.array(c, kinds[kind]) for c, (_, kind) in zip(zip(*rows), fields)]
+        at = pa.array([f[-1] for f in facts] + [None] * (len(rare) + len(sent)), pa.int64())
         return pa.RecordBatch.from_arrays([*made, rest.take(at)], names=[*(name for name, _ in fields), "rest"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,24 +225,42 @@ def _score(trie, common):
     return run
 
 
-def _trie(counts: DataFrame) -> ByteTrie:
-    """The trie of all grams above the fixed share, from the counts of the longest ones."""
-    sizes = F.sequence(F.lit(1), F.lit(ORDER + 1))
-    by_size = counts.select(F.explode(sizes).alias("size"), "gram", "n").withColumn(
-        "gram", F.col("gram").bitwiseAND(F.expr("shiftleft(1L, 8 * size) - 1"))
-    ).groupBy("size", "gram").agg(F.sum("n").alias("n"))
-    context = F.shiftright("gram", 8)
-    totals = by_size.groupBy(F.col("size").alias("s"), context.alias("context")).agg(F.sum("n").alias("total"))
-    least = (counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]) * GRAM_SHARE
+def _frequent(counts: DataFrame, total: int) -> HeldGrams:
+    """The longest grams above the fixed share."""
+    least, context = total * GRAM_SHARE, F.shiftright("gram", 8)
+    totals = counts.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.max("n").alias("most")).filter(F.col("most") >= least)
     found = (
-        by_size.filter(F.col("n") >= least).join(totals, (F.col("size") == F.col("s")) & (context == F.col("context")))
-        .select("size", "gram", ((F.col("n") - DISCOUNT) / F.col("total")).alias("share")).toArrow()
+        counts.filter(F.col("n") >= least).join(totals, context == F.col("context"))
+        .select("gram", ((F.col("n") - DISCOUNT) / F.col("total")).alias("share")).toArrow()
     )
-    size, gram, share = (found[c].to_numpy() for c in ("size", "gram", "share"))
-    order = np.lexsort((gram, size))
-    size, gram, share = size[order], gram[order].view(np.uint64), share[order]
-    cuts = np.searchsorted(size, np.arange(1, ORDER + 3))
-    return ByteTrie([(gram[a:b], share[a:b]) for a, b in zip(cuts, cuts[1:])])
+    return HeldGrams(found["gram"].to_numpy().view(np.uint64), found["share"].to_numpy())
+
+
+def _short(counts: DataFrame) -> ByteTrie:
+    """The trie of all grams of up to three bytes."""
+    found = counts.groupBy(F.col("gram").bitwiseAND((1 << 8 * SHARD_BYTES) - 1).alias("gram")).agg(F.sum("n").alias("n")).toArrow()
+    return ByteTrie(shares(found["gram"].to_numpy().view(np.uint64), found["n"].to_numpy(), range(1, SHARD_BYTES + 1)))
+
+
+def _look_up(short):
+    """Scores from one shard, whose counts come before the bytes that it is to code."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts, trie = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], None
+        for batch in batches:
+            known = batch.filter(batch.column(1).is_valid())
+            keys.append(known.column(0).to_numpy())
+            counts.append(known.column(1).to_numpy())
+            for packed in batch.column(2).drop_null():
+                if trie is None:
+                    longer = shares(np.concatenate(keys).view(np.uint64), np.concatenate(counts), range(SHARD_BYTES + 1, ORDER + 2))
+                    trie = ByteTrie(longer, short.value)
+                coded = _unpacked(packed.as_py())
+                first = np.flatnonzero(np.r_[True, np.diff(coded["row"]) != 0])
+                score = np.add.reduceat(byte_scores(trie, coded), first) / np.log(10)
+                yield pa.RecordBatch.from_arrays([pa.array(coded["row"][first]), pa.array(score)], names=["row", "score"])
+
+    return run
 
 
 def score_texts(df: DataFrame, training: DataFrame, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -207,7 +281,10 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text", keep: li
     counts = stored(partial.groupBy("gram", "word").agg(F.sum("n").alias("n")), "text-model-counts")
     words = counts.filter("word is not null").select("word", F.col("n").alias("count"))
     total, distinct = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    trie = spark.sparkContext.broadcast(_trie(counts.filter("word is null").select("gram", "n")))
+    by_gram = counts.filter("word is null").select("gram", "n")
+    all_grams, distinct_grams = by_gram.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    shards = max(LEAST_SHARDS, -(-distinct_grams // SHARD_GRAMS))
+    frequent, short = spark.sparkContext.broadcast(_frequent(by_gram, all_grams)), spark.sparkContext.broadcast(_short(by_gram))
 
     cost = lambda count: F.log10((count + 0.5) / F.lit(total + 0.5 * (distinct + 1)))
     often = words.filter(F.col("count") >= total * WORD_SHARE).select("word", cost(F.col("count")).alias("cost")).toArrow()
@@ -216,14 +293,26 @@ def score_texts(df: DataFrame, training: DataFrame, text: str = "text", keep: li
     added = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
     rest = F.struct(F.lit(0).alias("__"), *(F.col(f"`{c}`") for c in (df.columns if keep is None else keep) if c not in added))
     rows = df.select(F.monotonically_increasing_id().alias("row"), F.col(text).cast("string").alias("text"), rest.alias("rest"))
-    scored = rows.mapInArrow(_score(trie, common), f"{SCORED}, rest {rows.schema['rest'].dataType.simpleString()}")
+    scored = stored(rows.mapInArrow(_score(frequent, common, shards), f"{SCORED}, rest {rows.schema['rest'].dataType.simpleString()}"), "text-model-scored")
+
+    context = F.shiftright("gram", 8).bitwiseAND((1 << 8 * SHARD_BYTES) - 1)
+    known = by_gram.select(_shard(context, shards).cast("int").alias("shard"), "gram", "n", F.lit(None).cast("binary").alias("coded"))
+    to_look_up = known.unionByName(scored.filter("coded is not null").select("shard", "coded"), allowMissingColumns=True)
+    looked_up = (
+        to_look_up.repartitionById(shards, "shard").sortWithinPartitions(F.col("n").isNull()).select("gram", "n", "coded")
+        .mapInArrow(_look_up(short), "row long, score double")
+    )
     count = F.coalesce("count", F.lit(0))
     sums = (
-        scored.join(words.withColumnRenamed("word", "same"), F.col("word") == F.col("same"), "left").groupBy("row")
+        scored.filter("coded is null").join(words.withColumnRenamed("word", "same"), F.col("word") == F.col("same"), "left")
+        .select(
+            "row", "rest", "n_tokens", (F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"),
+            (F.col("base_score") + F.col("n") * cost(count)).alias("base_score"), "score",
+        )
+        .unionByName(looked_up, allowMissingColumns=True).groupBy("row")
         .agg(
-            F.first("rest", ignorenulls=True).alias("rest"), F.sum("n_tokens").alias("n_tokens"),
-            F.sum(F.col("n_known") + F.when(count > 0, F.col("n")).otherwise(0)).alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-            F.sum(F.col("base_score") + F.col("n") * cost(count)).alias("base_score"), F.sum("score").alias("score"),
+            F.first("rest", ignorenulls=True).alias("rest"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"),
+            F.lit(total).cast("long").alias("train_tokens"), F.sum("base_score").alias("base_score"), F.sum("score").alias("score"),
         )
     )
     return sums.select("rest.*", *added).drop("__")

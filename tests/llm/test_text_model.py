@@ -3,8 +3,9 @@ from collections import Counter
 
 import numpy as np
 
-from orderscope.llm.byte_trie import ByteTrie
-from orderscope.llm.text_model import END, log_scores, pieces, score_texts
+from orderscope.llm import text_model
+from orderscope.llm.byte_trie import ByteTrie, shares
+from orderscope.llm.text_model import END, ORDER, START, log_scores, pieces, score_texts
 
 
 def plain_trie(text, order):
@@ -69,3 +70,18 @@ def test_scores_and_baseline(spark):
     assert score[2] / 12 < score[1] / 24 < 0 and score[3] == score[4]
     assert score_texts(df.limit(0), known).collect() == []
     assert math.isclose(score_texts(df.filter("doc_id = 4"), known.limit(0)).first().score, -math.log10(256))
+
+
+def test_rare_grams_count_however_large_the_rest_is(spark, monkeypatch):
+    monkeypatch.setattr(text_model, "GRAM_SHARE", 0.01)
+    training = ["the cat sat on the mat."] * 50 + ["Zyx wvqk élan", "wvqk"]
+    texts = ["the cat wvqk", "zyx wvqk élan zyx wvqk élan", "mat mat mat qqq", "的的"]
+    counts = Counter()
+    for t in training:
+        data = START + t.encode().lower() + END
+        counts.update(data[i - ORDER : i + 1] for i in range(len(START), len(data)))
+    keys = np.array([int.from_bytes(g, "big") for g in counts], np.uint64)
+    trie = ByteTrie(shares(keys, np.array(list(counts.values())), range(1, ORDER + 2)))
+    df, known = spark.createDataFrame(list(enumerate(texts)), "k long, text string"), spark.createDataFrame([(t,) for t in training], "text string")
+    got = {r.k: r.score for r in score_texts(df, known).collect()}
+    assert np.allclose([got[k] for k in range(len(texts))], log_scores(trie, [p for t in texts for p in pieces(t.encode() + END)]))
