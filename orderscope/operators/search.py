@@ -109,11 +109,12 @@ def window_filter(req_prefix: str = "") -> Column:
 
 
 def _order_level_tokens(index: DataFrame) -> str:
-    """Pattern of the tokens that may occur in an order id or PO: digits,
-    wildcards and the few other characters that those texts hold."""
+    """Pattern of the tokens that may need an order's own text: those of digits and
+    the few other characters that order ids and POs hold, and all with a wildcard,
+    which can also match the space between a PO and the customer name."""
     others = F.explode(F.split(F.regexp_replace("o_text", "[0-9\\s]", ""), ""))
     found = sorted(r[0] for r in index.select(others.alias("c")).distinct().collect() if r[0])
-    return "^[0-9_" + "".join(f"\\x{{{ord(c):X}}}" for c in found) + "]+$"
+    return "_|^[0-9" + "".join(f"\\x{{{ord(c):X}}}" for c in found) + "]+$"
 
 
 def _place_points(fuzzy: DataFrame, places: DataFrame) -> DataFrame:
@@ -158,7 +159,7 @@ def retrieve_candidates(
     score descending, then order id.
 
     The score is a place's points plus what depends on the order: a bonus for
-    recent and priority orders, and free-text tokens that occur in its ids. For
+    recent and priority orders, and free-text tokens that may need its ids. For
     requests without date window and without such tokens, scores are known from
     counts alone. They leave out places and bonuses that cannot reach the first
     ``k``, and orders that ``k`` equal ones precede. Other requests look at all

@@ -49,3 +49,21 @@ def test_candidates_match_brute_force(spark, data_dir):
             for r in sorted(retrieve_candidates(lookups, fct, AS_OF, k, prune).collect(), key=lambda r: (r.request_id, r.rank)):
                 got[r.request_id].append((r.order_id, r.score))
             assert got == slow_candidates(asked, orders, k)
+
+
+def test_a_wildcard_matches_the_space_before_the_customer_name(spark, data_dir):
+    raw = read_sources(spark, data_dir)
+    fct = fct_orders(raw["order_fact"], raw["customer_dim"], raw["facility_dim"]).cache()
+    orders = order_search_view(fct).collect()
+    name = min(o.customer_name_norm for o in orders if o.customer_name_norm)
+    token = "_" + name.split()[0]
+    lookups = rq.lookup_requests(rq.earliest_received(read_source(spark, data_dir, "search_requests"))).where("path = 'fuzzy'").limit(1)
+    none = F.array().cast("array<string>")
+    lookups = lookups.withColumns({
+        "facility_tokens": none, "customer_tokens": none, "free_text_tokens": F.array(F.lit(token)), "status": F.lit(None).cast("string"),
+        "date_start": F.lit(None).cast("date"), "date_end": F.lit(None).cast("date"),
+    }).cache()
+    asked = lookups.withColumn("keywords", drop_stop_words("free_text_tokens")).collect()
+    wanted = slow_candidates(asked, orders, 200)
+    got = [(r.order_id, r.score) for r in sorted(retrieve_candidates(lookups, fct, AS_OF).collect(), key=lambda r: r.rank)]
+    assert got and {asked[0].request_id: got} == wanted
