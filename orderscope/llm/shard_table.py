@@ -76,5 +76,5 @@ def place_rows(df: DataFrame, keys: list[str], shards: int | list[str] = SHARDS,
 
 
 def document_shards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The shard of every document, out of 256."""
-    return place_rows(table(spark, source_dir, "documents").select("doc_id"), ["doc_id"])
+    """All documents with their shard, out of 256."""
+    return place_rows(table(spark, source_dir, "documents"), ["doc_id"])

@@ -1,7 +1,7 @@
 import numpy as np
 import pytest
 
-from orderscope.llm.shard_table import place_rows, slot_table
+from orderscope.llm.shard_table import document_shards, place_rows, slot_table
 
 
 def test_slots_are_even_and_mostly_stay_when_a_shard_goes():
@@ -26,3 +26,10 @@ def test_rows_with_equal_keys_share_a_shard_and_null_keys_spread(spark):
     assert len({(r.k, r.shard) for r in rows if r.k is not None}) == 50
     assert len({r.shard for r in rows if r.k is None}) > 8
     assert place_rows(df.limit(0), ["k"]).collect() == []
+
+
+def test_documents_keep_their_columns_and_spread_without_ids(spark, tmp_path):
+    texts = [f"text {i}" for i in range(100)]
+    spark.createDataFrame([(None, t) for t in texts], "doc_id string, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    rows = document_shards(spark, str(tmp_path)).collect()
+    assert sorted(r.text for r in rows) == sorted(texts) and len({r.shard for r in rows}) > 50
