@@ -6,8 +6,11 @@ are averaged per path, smoothed along the page so that a short paragraph
 between long ones keeps up with them, and multiplied. Paths that reach a share
 of the page's mean score are content. They show which element holds the
 article; of that element every block is kept but link lists, so headings and
-one-word paragraphs stay. Parts that name themselves as something else (menus,
-adverts, comments and so on) take no part from the start.
+one-word paragraphs stay.
+
+Parts that name themselves as something else (menus, adverts, comments and so
+on) have paths of their own, whose score counts for little. The name is only a
+hint: a part that holds nearly all of the page's text is read like any other.
 """
 
 from __future__ import annotations
@@ -25,7 +28,8 @@ from pyspark.sql import functions as F
 
 from orderscope.llm.shared import prepare, table
 
-TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:"[^"]*"|'[^']*'|[^>"'])*+)>""", re.S)
+#: A tag, comment or declaration. None goes past the next `<` outside quotes, so open ones cost no second look at the page.
+TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^<>]*>|<(/?)([a-zA-Z][^\s/<>]*+)((?:"[^"]*"|'[^']*'|[^<>"'])*+)>""", re.S)
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 #: Elements without an end tag.
@@ -42,13 +46,18 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 FENCES = frozenset("ul ol dl table tbody thead tfoot select div section article main body".split())
 
 #: Elements and names of parts that are not the article.
-OTHER_TAGS = frozenset("nav footer aside form button select menu template svg canvas object audio video dialog head".split())
+SURE_TAGS = frozenset("nav footer button select menu template svg canvas object audio video head".split())
+OTHER_TAGS = frozenset("aside form dialog".split())
 OTHER_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertisements adsense sponsor sponsored promo promotion promotions banner banners "
     "cookie cookies consent gdpr notice notices notification notifications alert alerts popup modal overlay newsletter subscribe subscription signup login "
     "nav navbar navigation menu menus breadcrumb breadcrumbs pagination pager toc sidebar sidebars aside complementary widget widgets related recommended recommendations "
     "share sharing social comment comments disqus replies respond footer contentinfo header masthead topbar toolbar search form copyright skip".split()
 )
+#: Among them those of readers' remarks, which may be longer than all the rest.
+REMARKS = frozenset("comment comments disqus replies respond".split())
+#: Words that turn a name into its opposite, as in `no-sidebar`.
+TURNS = frozenset("has no with without is free".split())
 KEEP_TAGS = frozenset("html body article main".split())
 #: Elements that hold a piece of an article, never all of it.
 PIECES = frozenset("p h1 h2 h3 h4 h5 h6 li ul ol dl dt dd table thead tbody tfoot tr td th caption pre blockquote figure figcaption address hgroup".split())
@@ -60,6 +69,9 @@ SHARE = 0.3
 #: The article's element holds this share of the content's text.
 MOST = 0.8
 LINKS = 0.8
+#: What a path's score counts for if the part names itself as something else, and
+#: the share of the page's text from which on such a name is not believed.
+HINT, NEARLY_ALL = 0.005, 0.9
 
 
 @dataclass
@@ -70,24 +82,25 @@ class Block:
     element: int
 
 
-def _other_part(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in KEEP_TAGS:
-        return False
-    if tag in OTHER_TAGS or tag == "header" and not in_article:
-        return True
+def _other_part(tag: str, attributes: str, in_article: bool) -> int:
+    """Whether an element names itself as something else than the article: 0 no, 1 yes, 2 beyond doubt."""
+    if tag in KEEP_TAGS or tag in SURE_TAGS:
+        return 2 * (tag in SURE_TAGS)
+    other = int(tag in OTHER_TAGS or tag == "header" and not in_article)
     for found in NAMES.findall(attributes) if "=" in attributes else ():
         for name in "".join(found).lower().split():
             words = re.split(r"[-_]+", name)
-            if words[0] not in ("has", "no", "with", "without", "is") and (words[0] in OTHER_NAMES or words[-1] in OTHER_NAMES):
-                return True
-    return False
+            if TURNS.isdisjoint(words):
+                ends = {words[0], words[-1]}
+                other = max(other, 2 * (not ends.isdisjoint(REMARKS)), int(not ends.isdisjoint(OTHER_NAMES)))
+    return other
 
 
-def page_blocks(page: str) -> tuple[list[Block], list[int], list[str]]:
-    """Blocks of text in page order, and the parent and the tag of each element."""
+def page_blocks(page: str) -> tuple[list[Block], list[int], list[str], list[int]]:
+    """Blocks of text in page order, and each element's parent, tag and hint."""
     blocks: list[Block] = []
-    parents, tags, paths = [-1], [""], {}
-    # (tag, element, path, other part, inside an article)
+    parents, tags, hints, paths = [-1], [""], [0], {}
+    # (tag, element, path, inside an article, inside inline markup that names itself as something else)
     stack = [("", 0, 0, False, False)]
     still_open = Counter()
     pieces: list[str] = []
@@ -98,8 +111,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[int], list[str]]:
         if pieces:
             text = " ".join(html.unescape("".join(pieces)).split())
             if text:
-                owner = next(s for s in reversed(stack) if s[0] not in INLINE)
-                blocks.append(Block(text, links, owner[2], owner[1]))
+                blocks.append(Block(text, links, stack[-1][2], stack[-1][1]))
             pieces.clear()
         links = 0
 
@@ -116,7 +128,7 @@ def page_blocks(page: str) -> tuple[list[Block], list[int], list[str]]:
     while at < len(page):
         found = TAG.search(page, at)
         end = found.start() if found else len(page)
-        if end > at and not stack[-1][3]:
+        if end > at and not stack[-1][4]:
             pieces.append(page[at:end])
             links += (end - at) * (linked > 0)
         if not found:
@@ -147,17 +159,19 @@ def page_blocks(page: str) -> tuple[list[Block], list[int], list[str]]:
             if still_open["p"] > 0:
                 close(next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == "p"))
             end_block()
-        _, element, path, other, in_article = stack[-1]
+        _, element, path, in_article, hidden = stack[-1]
+        in_article |= tag in ("article", "main")
+        hint = _other_part(tag, found[3], in_article)
         if tag not in INLINE:
             parents.append(element)
             tags.append(tag)
-            element, path = len(parents) - 1, paths.setdefault((path, tag), len(paths) + 1)
-        in_article |= tag in ("article", "main")
-        stack.append((tag, element, path, other or _other_part(tag, found[3], in_article), in_article))
+            hints.append(hint)
+            element, path = len(parents) - 1, paths.setdefault((path, tag, hint), len(paths) + 1)
+        stack.append((tag, element, path, in_article, hidden or tag in INLINE and hint > 0))
         still_open[tag] += 1
         linked += tag == "a"
     end_block()
-    return blocks, parents, tags
+    return blocks, parents, tags, hints
 
 
 def _smooth(values: np.ndarray) -> np.ndarray:
@@ -166,27 +180,53 @@ def _smooth(values: np.ndarray) -> np.ndarray:
     return np.convolve(np.pad(values, 2, mode="edge"), weights, "valid")
 
 
-def content_paths(blocks: list[Block]) -> set[int]:
-    """Paths whose smoothed and fused ratios reach a share of the page's mean."""
-    path = np.unique([b.path for b in blocks], return_inverse=True)
-    count = np.bincount(path[1])
+def named_parts(blocks: list[Block], parents: list[int], hints: list[int]) -> np.ndarray:
+    """For each block, the strongest hint of the parts that it lies in. A name
+    around nearly all text is not believed, unless it is beyond doubt."""
+    text = [0] * len(parents)
+    for b in blocks:
+        text[b.element] += len(b.text) - b.links
+    for element in range(len(parents) - 1, 0, -1):
+        text[parents[element]] += text[element]
+    named = [0] * len(parents)
+    for element in range(1, len(parents)):
+        believed = hints[element] if hints[element] == 2 or text[element] < NEARLY_ALL * text[0] else 0
+        named[element] = max(named[parents[element]], believed)
+    return np.array([named[b.element] for b in blocks])
+
+
+def path_scores(blocks: list[Block]) -> np.ndarray:
+    """For each block, its path's text length and punctuation, smoothed and fused."""
+    path = np.unique([b.path for b in blocks], return_inverse=True)[1]
+    count = np.bincount(path)
     size = np.array([len(b.text) - b.links * (b.links >= LINKS * len(b.text)) for b in blocks], float)
     marks = np.array([len(PUNCTUATION.findall(b.text)) for b in blocks], float)
-    ratios = [(np.bincount(path[1], v) / count)[path[1]] for v in (size, marks)]
+    ratios = [(np.bincount(path, v) / count)[path] for v in (size, marks)]
     fused = _smooth(ratios[0]) * (1 + _smooth(ratios[1]))
-    by_path = np.bincount(path[1], fused) / count
-    return {int(p) for p in path[0][by_path >= SHARE * fused.mean()]}
+    return (np.bincount(path, fused) / count)[path]
 
 
-def _article(blocks: list[Block], parents: list[int], tags: list[str], chosen: set[int]) -> int:
+def content_paths(blocks: list[Block], named: np.ndarray) -> set[int]:
+    """Paths whose score reaches a share of the page's mean; named parts are scored apart, and their scores count for little."""
+    score = np.zeros(len(blocks))
+    for kind in (False, True):
+        at = np.flatnonzero((named > 0) == kind)
+        if len(at):
+            score[at] = path_scores([blocks[i] for i in at])
+    score *= np.array([1, HINT, 0])[named]
+    mean = score[named == 0].mean() if not named.all() else 1
+    return {blocks[i].path for i in np.flatnonzero((score > 0) & (score >= SHARE * mean))}
+
+
+def _article(blocks: list[Block], parents: list[int], tags: list[str], chosen: set[int], named: np.ndarray) -> int:
     """The element that holds the article: the innermost one with most of the
     content, or a wider one that adds only headings and more content, or the
     article element around it."""
     content, foreign = [0] * len(parents), [0] * len(parents)
-    for b in blocks:
+    for b, other in zip(blocks, named):
         if b.path in chosen:
             content[b.element] += len(b.text)
-        elif tags[b.element] not in HEADINGS:
+        elif not other and tags[b.element] not in HEADINGS:
             foreign[b.element] += len(b.text)
     total = sum(content)
     for element in range(len(parents) - 1, 0, -1):
@@ -205,11 +245,14 @@ def _article(blocks: list[Block], parents: list[int], tags: list[str], chosen: s
 
 def main_text(page: str | None) -> str:
     """The article's text: blocks in page order, one space between them."""
-    blocks, parents, tags = page_blocks(page or "")
+    blocks, parents, tags, hints = page_blocks(page or "")
     if not blocks:
         return ""
-    chosen = content_paths(blocks)
-    within = {_article(blocks, parents, tags, chosen)}
+    named = named_parts(blocks, parents, hints)
+    chosen = content_paths(blocks, named)
+    if not chosen:
+        return ""
+    within = {_article(blocks, parents, tags, chosen, named)}
     for element, parent in enumerate(parents):
         if parent in within:
             within.add(element)
@@ -217,7 +260,8 @@ def main_text(page: str | None) -> str:
     for b in blocks:
         size[b.path] += len(b.text)
         links[b.path] += b.links
-    return " ".join(b.text for b in blocks if b.element in within and (b.path in chosen or links[b.path] < LINKS * size[b.path]))
+    kept = lambda b, other: b.path in chosen or not other and links[b.path] < LINKS * size[b.path]
+    return " ".join(b.text for b, other in zip(blocks, named) if b.element in within and kept(b, other))
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

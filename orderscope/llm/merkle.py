@@ -220,7 +220,7 @@ def prove_rows(
         other = F.when(~same, F.unhex(row_digest([F.col(received.get(f, f)) for f in fields])))
     named = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))  # null first, then byte order
     rows = df.select(named.alias("tree"), F.col(key).alias("key"), F.unhex(leaf).alias("digest"), F.col(key).cast("string").alias("id"), other.alias("received"))
-    trees = _build(_placed(rows, ["key", "digest", "received"]))
+    trees = _build(_placed(stored(rows, "digests"), ["key", "digest", "received"]))  # sorting looks at its input twice
     tops = stored(_tops(trees), "subroots")
 
     roots = tops.select(F.lit("").alias("tree"), F.col("tree").alias("id"), "digest", F.lit(None).cast("binary").alias("received"))

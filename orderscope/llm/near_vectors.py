@@ -3,13 +3,14 @@
 The vectors are dealt to shards and every shard builds a graph of its own. An
 audit then searches it for vectors placed right at the similarity limit from
 known members, and widens the search beam until enough of them are found. All
-vectors are searched in all shards, in blocks. A search whose beam is full of
+vectors are searched in all shards: the task that built a graph keeps it while
+the vectors stream past. A search whose beam is full of
 links is repeated with a wider one. Pairs count only if their cosine in double
 precision reaches the limit, and each pair has two chances, one from either end.
 
 Links are joined to components, and a last exact pass within each component
 counts every vector's links. Identical vectors are handled as one with a number
-of copies. Shards, blocks and the chunks of large components have a bounded
+of copies. Shards and the chunks of large components have a bounded
 size, so no task holds a group that grows with the data.
 """
 
@@ -25,22 +26,21 @@ from pyspark.sql import functions as F
 from orderscope.llm.components import connected_components
 from orderscope.llm.local_union import LocalUnion
 from orderscope.llm.shared import prepare, stored, table
-from orderscope.llm.small_world import DEGREE, SmallWorld
+from orderscope.llm.small_world import SmallWorld
+from orderscope.llm.vector_shards import shard_count, stream_past
 
 COSINE = 0.9
-#: Vectors per shard at most on average, least number of shards, and vectors per block of queries.
-SHARD_VECTORS, LEAST_SHARDS, BLOCK = 200_000, 4, 10_000
+#: Vector components per graph at most on average, and least number of graphs.
+GRAPH_COMPONENTS, LEAST_GRAPHS = 12_000_000, 4
 #: Vectors of a component compared at a time.
 CHUNK = 2000
 #: Probes of an audit, the share of them to be found, and the narrowest beam.
 PROBES, FOUND, BEAM = 400, 0.95, 32
 
-INDEX = "dims int, shard int, ids binary, vectors binary, layers array<binary>, beam int"
-
-
-def _matrix(column: pa.ChunkedArray, dims: int) -> np.ndarray:
+def _matrix(column: pa.Array | pa.ChunkedArray, dims: int) -> np.ndarray:
     """Unit vectors in double precision."""
-    flat = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks] or [np.zeros(0)])
+    chunks = column.chunks if isinstance(column, pa.ChunkedArray) else [column]
+    flat = np.concatenate([c.flatten().to_numpy(zero_copy_only=False) for c in chunks] or [np.zeros(0)])
     x = flat.astype(np.float64).reshape(-1, dims)
     x = x / np.abs(x).max(1, keepdims=True, initial=1e-300)  # keeps the squares in range
     return x / np.linalg.norm(x, axis=1, keepdims=True)
@@ -64,24 +64,6 @@ def audited_beam(graph: SmallWorld, x: np.ndarray, cosine: float) -> int:
     return beam
 
 
-def _build(cosine: float) -> Callable:
-    def run(key: tuple, rows: pa.Table) -> pa.Table:
-        dims, shard = key[0].as_py(), key[1].as_py()
-        ids = rows["id"].to_numpy()
-        order = np.argsort(ids)  # the graph depends on the vectors alone, not on how they arrive
-        order = np.random.default_rng(0).permutation(order)
-        x = _matrix(rows["vector"], dims)[order]
-        graph = SmallWorld(x)
-        made = {
-            "dims": [dims], "shard": [shard], "ids": [ids[order].tobytes()], "vectors": [x.tobytes()],
-            "layers": [[layer.tobytes() for layer in graph.layers]], "beam": [audited_beam(graph, x, cosine)],
-        }
-        kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.binary()), pa.int32()]
-        return pa.table([pa.array(v, k) for v, k in zip(made.values(), kinds)], names=list(made))
-
-    return run
-
-
 def find_links(graph: SmallWorld, x: np.ndarray, queries: np.ndarray, beam: int, cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """(query, member) for all pairs found with at least the given cosine."""
     found, todo = [], np.arange(len(queries))
@@ -97,23 +79,27 @@ def find_links(graph: SmallWorld, x: np.ndarray, queries: np.ndarray, beam: int,
     return np.concatenate([f[0] for f in found] or [np.zeros(0, int)]), np.concatenate([f[1] for f in found] or [np.zeros(0, int)])
 
 
-def _search(cosine: float) -> Callable:
-    def run(key: tuple, index: pa.Table, rows: pa.Table) -> pa.Table:
-        if not index.num_rows or not rows.num_rows:
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        shard = index.to_pylist()[0]
-        members = np.frombuffer(shard["ids"], np.int64)
-        x = np.frombuffer(shard["vectors"]).reshape(len(members), -1)
-        graph = SmallWorld(x, [np.frombuffer(b, np.int32).reshape(-1, DEGREE) for b in shard["layers"]])
+def _search(cosine: float) -> tuple[Callable, Callable]:
+    """A shard's graph with its beam, and the links that it has for a batch of queries."""
+
+    def hold(rows: pa.Table, dims: int) -> tuple[np.ndarray, np.ndarray, SmallWorld, int]:
         ids = rows["id"].to_numpy()
-        query, member = find_links(graph, x, _matrix(rows["vector"], x.shape[1]), shard["beam"], cosine)
+        order = np.random.default_rng(0).permutation(np.argsort(ids))  # the graph does not depend on how the vectors arrive
+        x = _matrix(rows["vector"], dims)[order]
+        graph = SmallWorld(x)
+        return ids[order], x, graph, audited_beam(graph, x, cosine)
+
+    def answer(held: tuple, rows: pa.RecordBatch, dims: int) -> pa.RecordBatch:
+        members, x, graph, beam = held
+        ids = rows["query_id"].to_numpy()
+        query, member = find_links(graph, x, _matrix(rows["vector"], dims), beam, cosine)
         nodes, at = np.unique(np.concatenate([ids, members]), return_inverse=True)
         union = LocalUnion(len(nodes))
         union.add(at[query], at[len(ids) + member])
         a, b = union.links()
-        return pa.table({"a": nodes[a], "b": nodes[b]})
+        return pa.record_batch([nodes[a], nodes[b]], names=["a", "b"])
 
-    return run
+    return hold, answer
 
 
 def _count(cosine: float) -> Callable:
@@ -142,7 +128,8 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
 
     `n_links` counts the other rows with a cosine of at least `cosine` (above
     0), `component_id` is the smallest key that links reach, and `kept` marks
-    the row that has it. Keys are integers. Vectors that are null, empty, zero or
+    the row that has it. Keys are integers and may repeat. Rows without a key link
+    like others but give no component its name and are never kept. Vectors that are null, empty, zero or
     hold null or non-finite components link with nothing, and vectors of
     different length do not link. Repeated rows count as copies of each other.
     An empty table gives no rows; other columns are not read.
@@ -152,23 +139,13 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
     source = df.select(F.col(key).cast("long").alias("id"), F.col(vector).cast("array<double>").alias("vector"))
     sound = F.forall("vector", lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf"))) & F.exists("vector", lambda v: v != 0)
     classes = stored(
-        source.filter(sound).groupBy("vector").agg(F.min("id").alias("id"), F.count("*").alias("copies")).withColumn("dims", F.size("vector")),
+        source.filter(sound).groupBy("vector").agg(F.min("id").alias("key"), F.count("*").alias("copies"))
+        .withColumn("dims", F.size("vector")).withColumn("id", F.monotonically_increasing_id()),
         "vectors",
     )
-    total = classes.count()
-    shards, blocks = max(LEAST_SHARDS, -(-total // SHARD_VECTORS)), max(1, -(-total // BLOCK))
-    spread = F.xxhash64("id")
-    index = stored(
-        classes.select("dims", F.pmod(spread, F.lit(shards)).cast("int").alias("shard"), "id", "vector")
-        .groupBy("dims", "shard").applyInArrow(_build(cosine), INDEX),
-        "vector-graphs",
-    )
-    queries = classes.select(
-        "dims", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.pmod(F.xxhash64("id", F.lit(1)), F.lit(blocks)).cast("int").alias("block"), "id", "vector"
-    )
-    parts = index.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-    by = ["dims", "shard", "block"]
-    links = parts.groupBy(*by).cogroup(queries.groupBy(*by)).applyInArrow(_search(cosine), "a long, b long")
+    queries = classes.select(F.col("id").alias("query_id"), "dims", "vector")
+    graphs = shard_count(classes, GRAPH_COMPONENTS, LEAST_GRAPHS)
+    links = stream_past(classes.select("id", "dims", "vector"), queries, graphs, *_search(cosine), "a long, b long")
     groups = connected_components(links)
 
     joined = groups.union(groups.select("component", "component").distinct())
@@ -183,13 +160,17 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
         .groupBy("component", "low", "high").applyInArrow(_count(cosine), "of long, links long")
         .groupBy("of").agg(F.sum("links").alias("links"))
     )
+    first = (
+        classes.join(joined, F.col("id") == F.col("node")).groupBy(F.col("component").alias("whole")).agg(F.min("key").alias("first"))
+        .join(joined, F.col("whole") == F.col("component")).select("node", "first")
+    )
     final = (
-        classes.join(groups, F.col("id") == F.col("node"), "left").join(counts, F.col("id") == F.col("of"), "left")
-        .select(F.col("vector").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
+        classes.join(first, F.col("id") == F.col("node"), "left").join(counts, F.col("id") == F.col("of"), "left")
+        .select(F.col("vector").alias("same"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.when(F.col("node").isNull(), F.col("key")).otherwise(F.col("first")).alias("component_id"))
     )
     return source.join(final, F.when(sound, F.col("vector")) == F.col("same"), "left").select(
-        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "id").alias("component_id")
-    ).withColumn("kept", F.col(key) == F.col("component_id"))
+        F.col("id").alias(key), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("same").isNull(), F.col("id")).otherwise(F.col("component_id")).alias("component_id")
+    ).withColumn("kept", F.coalesce(F.col(key) == F.col("component_id"), F.lit(False)))
 
 
 def embedding_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from orderscope.llm.shared import prepare, table
 
-#: Labelled documents that the model is fitted on at most, and their longest text.
-FIT_DOCUMENTS, FIT_CHARS = 4000, 50_000
+#: Labelled documents that the model is fitted on at most.
+FIT_DOCUMENTS = 4000
 GOOD_FROM = 0.3
 FOLDS, HELD_FOLD = 5, 0
 
@@ -179,24 +179,24 @@ def fold_of(key: Column, folds: int = FOLDS) -> Column:
 
 def fit_quality(
     df: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "quality",
-    documents: int = FIT_DOCUMENTS, chars: int = FIT_CHARS,
+    documents: int = FIT_DOCUMENTS,
 ) -> LineModel:
     """Fit on at most `documents` labelled rows outside the held-out fold, picked
-    by a hash of their key; texts beyond `chars` characters are left out of the fit."""
+    by a hash of their key. Texts of any length count whole: about 100 bytes a line
+    reach the driver."""
     chosen = (
         labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull() & (fold_of(F.col(key)) != HELD_FOLD))
         .select(F.col(key).alias("of"), F.col(label).cast("int").alias("label")).orderBy(F.xxhash64("of"), "label").limit(documents)
     )
     rows = (
         df.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
-        .filter(F.coalesce(F.length("text"), F.lit(0)) <= chars)
         .join(F.broadcast(chosen), F.col("key") == F.col("of")).select("key", "text", "label")
         .orderBy(F.xxhash64("key"), "label", "text").limit(documents)
     )
     prepare(df.sparkSession)
     kind = "label int, lines int, rows binary, sizes binary"
     found = rows.select("text", "label").mapInArrow(_feature_rows, kind).collect()
-    shaped = [(np.frombuffer(r.rows).reshape(r.lines, N_FEATURES), np.frombuffer(r.sizes)) for r in found]
+    shaped = [(np.frombuffer(r.rows, np.float32).reshape(r.lines, N_FEATURES), np.frombuffer(r.sizes)) for r in found]
     return fit_lines(shaped, [r.label for r in found])
 
 
@@ -206,7 +206,7 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column(1), pa.array([len(r) for r, _ in made], pa.int32()),
-                pa.array([r.tobytes() for r, _ in made], pa.binary()), pa.array([s.tobytes() for _, s in made], pa.binary()),
+                pa.array([r.astype(np.float32).tobytes() for r, _ in made], pa.binary()), pa.array([s.tobytes() for _, s in made], pa.binary()),
             ],
             names=["label", "lines", "rows", "sizes"],
         )

@@ -122,42 +122,42 @@ def near_pairs(codes: np.ndarray, group: np.ndarray, most: int = MOST_BITS) -> I
 def _compare(most: int):
     """Spanning links of the near fingerprints among rows sorted by bucket."""
 
-    def links(codes: np.ndarray, keys: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
+    def links(codes: np.ndarray, group: np.ndarray) -> pa.RecordBatch:
         union = LocalUnion(len(codes))
-        for a, b in near_pairs(codes, group, most):
+        for a, b in near_pairs(codes.view(np.uint64), group, most):
             union.add(a, b)
         a, b = union.links()
-        return pa.RecordBatch.from_arrays([pa.array(keys[a]), pa.array(keys[b])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(codes[a]), pa.array(codes[b])], names=["a", "b"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.zeros((3, 0), np.int64)
+        held = np.zeros((2, 0), np.int64)
         for batch in batches:
             held = np.concatenate([held, np.stack([c.to_numpy() for c in batch.columns])], axis=1)
             if held.shape[1] >= ROWS_AT_ONCE:
                 cut = int(np.searchsorted(held[0], held[0, -1]))
                 if cut:
-                    yield links(held[1, :cut].view(np.uint64), held[2, :cut], held[0, :cut])
+                    yield links(held[1, :cut], held[0, :cut])
                     held = held[:, cut:]
         if held.shape[1]:
-            yield links(held[1].view(np.uint64), held[2], held[0])
+            yield links(held[1], held[0])
 
     return run
 
 
 def _buckets(classes: DataFrame, chunk: int) -> DataFrame:
-    """(bucket, code, key) for every pair of bit blocks, without lone fingerprints."""
+    """(bucket, code) for every pair of bit blocks, without lone fingerprints."""
     blocks = [(0, 13), (13, 13), (26, 13), (39, 13), (52, 12)]
     part = [F.shiftrightunsigned("code", at).bitwiseAND(F.lit((1 << size) - 1)) for at, size in blocks]
     keys = [F.shiftleft(part[i], 13) + part[j] + F.lit(n << 26) for n, (i, j) in enumerate(combinations(range(5), 2))]
-    rows = classes.select("code", "key", F.explode(F.array(*keys)).alias("bucket"))
+    rows = classes.select("code", F.explode(F.array(*keys)).alias("bucket"))
     many = rows.groupBy(F.col("bucket").alias("of")).agg(F.count("*").alias("n")).filter("n > 1")
     chunks = F.ceil(F.col("n") / chunk)
     own = F.pmod(F.xxhash64("code"), F.col("chunks"))
     pair = F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1), lambda c: F.least(c, own) * F.col("chunks") + F.greatest(c, own))
     return (
         rows.join(many, F.col("bucket") == F.col("of")).withColumn("chunks", chunks)
-        .select("code", "key", F.explode(pair).alias("pair"), "bucket", "chunks")
-        .select(F.when(F.col("chunks") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", "pair")).alias("bucket"), "code", "key")
+        .select("code", F.explode(pair).alias("pair"), "bucket", "chunks")
+        .select(F.when(F.col("chunks") == 1, F.col("bucket")).otherwise(F.xxhash64("bucket", "pair")).alias("bucket"), "code")
     )
 
 
@@ -165,7 +165,8 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     """One row per row of `df`: key, fingerprint (16 hex digits) and component_id,
     the smallest key that links of at most `most_bits` (0 to 3) differing bits reach.
 
-    Keys are integers. Null texts and texts without words have fingerprint zero,
+    Keys are integers; null ones have no say in `component_id`, which is null
+    where a group has no others. Keys may repeat. Null texts and texts without words have fingerprint zero,
     which links like any other; texts shorter than a shingle are one shingle.
     Repeated rows come back repeated. An empty table gives no rows. Other
     columns are not read.
@@ -177,9 +178,13 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
     codes = stored(source.mapInArrow(_fingerprints(shingle), "key long, code long"), "simhash-codes")
     classes = stored(codes.groupBy("code").agg(F.min("key").alias("key")), "simhash-classes")
     buckets = _buckets(classes, CHUNK)
-    links = buckets.repartition("bucket").sortWithinPartitions("bucket").select("bucket", "code", "key").mapInArrow(_compare(most_bits), "a long, b long")
-    groups = connected_components(links)
-    final = classes.join(groups, F.col("key") == F.col("node"), "left").select(F.col("code").alias("of"), F.coalesce("component", "key").alias("component_id"))
+    links = buckets.repartition("bucket").sortWithinPartitions("bucket").select("bucket", "code").mapInArrow(_compare(most_bits), "a long, b long")
+    groups = stored(
+        classes.join(connected_components(links), F.col("code") == F.col("node"), "left").select("code", "key", F.coalesce("component", "code").alias("group")),
+        "simhash-groups",
+    )
+    first = groups.groupBy(F.col("group").alias("same")).agg(F.min("key").alias("component_id"))
+    final = groups.join(first, F.col("group") == F.col("same")).select(F.col("code").alias("of"), "component_id")
     return codes.join(final, F.col("code") == F.col("of")).select(
         F.col("key").alias(key), F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id"
     )

@@ -4,8 +4,8 @@ Every source gets a number of words to contribute. Documents are ordered by a
 hash of their id, and a source takes those below a threshold. The threshold is
 found from histograms: words are summed by source and leading hash bits, the
 bucket in which the budget runs out is the only one looked into further, and
-so on down to single hash values. A larger budget gives a higher threshold, so
-the smaller mix is always part of the larger one.
+so on down to single hash values. What no document fits into any more goes to
+the smallest one left, if that comes nearer to the target.
 """
 
 from __future__ import annotations
@@ -106,9 +106,19 @@ def _next_threshold(sizes: DataFrame, plan: DataFrame, last: bool) -> DataFrame:
     return found.join(spent, _of("of"), "left").withColumn("open", F.greatest(F.col("extra") - F.coalesce("spent", F.lit(0)), F.lit(0.0))).drop("of", "spent")
 
 
+def _last_document(sizes: DataFrame, plan: DataFrame) -> DataFrame:
+    """Add to each source the smallest document above what is open of its budget,
+    if the source comes nearer to its target with it: `one`, its size and hash."""
+    above = sizes.join(plan.select(F.col("source").alias("of"), "rounds", "open"), _of("of")).filter((F.col("size") > F.col("open")) & ~_picked())
+    one = above.groupBy("of").agg(F.min(F.struct("size", "spot")).alias("one"))
+    # Rows that share a key are taken together.
+    words = sizes.join(one, _of("of") & (F.struct("size", "spot") == F.col("one"))).groupBy("of", "one").agg(F.sum("size").alias("words"))
+    return plan.join(words, _of("of"), "left").withColumn("one", F.when(F.col("words") < 2 * F.col("open"), F.col("one"))).drop("of", "words")
+
+
 def mix_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_REPEATS) -> DataFrame:
-    """One row per source: its target, the whole copies every document gives, and
-    the thresholds for one copy more. `sizes` has source, size and spot."""
+    """One row per source: its target, the whole copies every document gives, the
+    thresholds for one copy more and the document that may top them up. `sizes` has source, size and spot."""
     copies = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size") + 1e-12)).otherwise(0)
     plan = (
         source_targets(sizes, weights, most)
@@ -120,7 +130,7 @@ def mix_plan(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int =
     plan = stored(plan, "mix-targets")
     for n in range(ROUNDS):
         plan = stored(_next_threshold(sizes, plan, n == ROUNDS - 1), "mix-plan")
-    return plan
+    return stored(_last_document(sizes, plan), "mix-plan")
 
 
 def _measures(source: str, text: str, key: str) -> list[Column]:
@@ -131,7 +141,8 @@ def _measures(source: str, text: str, key: str) -> list[Column]:
 
 
 def _copies() -> Column:
-    return (F.col("copies") + F.when(_picked(), 1).otherwise(0)) * (F.col("size") > 0).cast("long")
+    last = F.coalesce(F.struct("size", "spot") == F.col("one"), F.lit(False))
+    return (F.col("copies") + F.when(_picked() | last, 1).otherwise(0)) * (F.col("size") > 0).cast("long")
 
 
 def mix_documents(

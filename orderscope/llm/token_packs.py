@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
@@ -31,6 +32,9 @@ POOL_TOKENS = 4_000_000
 RANKS = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space as the split pattern reads it, so much of it that the pattern would exhaust the stack.
+LONG_SPACE = re.compile("[\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000]{100000,}")
+
 PACKED = "ids binary, positions binary, cu_seqlens array<int>, doc_ids array<bigint>, parts array<int>, n_tokens int"
 
 
@@ -43,6 +47,17 @@ def tokenizer(ranks: bytes, split: str = SPLIT):
     return tiktoken.Encoding("from-ranks", pat_str=split, mergeable_ranks=codes, special_tokens={}), max(codes.values()) + 1
 
 
+def encode(encoding, text: str) -> list[int]:
+    """Token ids of a text. Long white space is cut off where the default pattern
+    cuts it anyway: before its last character, or not at all at the end of the text."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text) if encoding._pat_str == SPLIT else ():
+        end = run.end() - (run.end() < len(text))
+        ids += encoding.encode_ordinary(text[at : run.start()]) + encoding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + encoding.encode_ordinary(text[at:])
+
+
 class RoomTree:
     """Open rows by the room they have left, with search for the tightest fit."""
 
@@ -122,7 +137,7 @@ def _packs(ranks: bytes, split: str, width: int, pool: int):
         pieces, held = [], 0
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = np.array(encoding.encode_ordinary(text.as_py() or "") + [end], kind)
+                ids = np.array(encode(encoding, text.as_py() or "") + [end], kind)
                 pieces += [(key, part, ids[at : at + width]) for part, at in enumerate(range(0, len(ids), width))]
                 held += len(ids)
                 if held >= pool:

@@ -26,10 +26,10 @@ def sound(vector: str) -> Column:
     return F.coalesce((F.size(vector) > 0) & fits, F.lit(False))
 
 
-def shard_count(vectors: DataFrame) -> int:
+def shard_count(vectors: DataFrame, most: int = SHARD_COMPONENTS, least: int = LEAST_SHARDS) -> int:
     """Shards for a table with the column `dims`."""
     components = vectors.agg(F.sum(F.col("dims").cast("long"))).first()[0] or 0
-    return max(LEAST_SHARDS, -(-components // SHARD_COMPONENTS))
+    return max(least, -(-components // most))
 
 
 def whole_numbers(column: pa.Array | pa.ChunkedArray, dims: int, scale: int) -> np.ndarray:

@@ -24,4 +24,11 @@ def test_stages_act_on_all_documents(spark, tmp_path):
     assert left["benchmark"] == left["near_copies"] - {202}
     packed = run(spark, str(tmp_path)).collect()
     assert {d for r in packed for d in r.doc_ids} <= set(good)
-    assert STAGES[-1][1](spark, frame.limit(0), str(tmp_path)).collect() == []
+    assert all(stage(spark, frame.limit(0), str(tmp_path)).collect() == [] for _, stage in STAGES)
+
+
+def test_documents_without_an_id_or_with_a_repeated_one_are_told_apart(spark):
+    docs = [(None, "one two three four"), (None, "five six seven eight"), (3, "nine ten eleven"), (3, "twelve thirteen"), (2, "one two three four"), (3, "nine ten eleven")]
+    frame = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in docs], "doc_id long, text string, lang string, source string, n_chars long")
+    kept = dict(STAGES)["near_copies"](spark, frame, "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, docs[1][1]), (2, docs[0][1]), (3, docs[2][1]), (3, docs[3][1])]

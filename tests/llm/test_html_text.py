@@ -1,3 +1,6 @@
+import time
+
+from orderscope.llm import html_text
 from orderscope.llm.html_text import extract_text, main_text
 
 LONG = "It was late, and the road, as far as one could see, was empty; nobody spoke."
@@ -37,3 +40,26 @@ def test_rows_keep_their_other_columns(spark):
     got = sorted(extract_text(df).collect())
     assert [r.page_id for r in got] == [1, 1, 2] and got[0] == got[1] and got[2].text == ""
     assert extract_text(df.limit(0)).collect() == []
+
+
+def test_names_are_only_hints():
+    article = f"<h2>T</h2><p>{LONG * 3}<p>{LONG}"
+    want = f"T {LONG * 3} {LONG}"
+    form = f'<form id="f"><div class=nav><a href=/>Home</a></div><div>{article}</div><div id=footer>c, d.</div></form>'
+    sidebar = f'<div class="page-with-sidebar">{article}</div><div class=sidebar>{LONG}</div>'
+    remarks = f"<div>{article}</div><div class=comments><p>{LONG * 40}</div>"
+    for page in (form, sidebar, f'<div class="ad-free">{article}</div>', remarks):
+        assert main_text(f"<body>{page}") == want
+
+
+def test_scores_decide(monkeypatch):
+    before = main_text(PAGE)
+    monkeypatch.setattr(html_text, "content_paths", lambda blocks, named: {b.path for b in blocks})
+    assert main_text(PAGE) != before
+
+
+def test_open_tags_take_linear_time():
+    start = time.process_time()
+    for tag in ("<a ", "<b>x", "<div>", "<li>x", "<i>x<p>", "<!x", '<a "'):
+        main_text(tag * 20_000 + "'>")
+    assert time.process_time() - start < 7

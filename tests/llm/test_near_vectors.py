@@ -23,7 +23,6 @@ def test_pairs_are_found_from_either_end():
 
 def test_links_and_components_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("orderscope.llm.near_vectors.CHUNK", 7)
-    monkeypatch.setattr("orderscope.llm.near_vectors.BLOCK", 200)
     x = clustered(np.random.default_rng(2), 500)
     x[10] = x[400]
     odd = [(1001, None), (1002, []), (1003, [0.0] * 32), (1004, [float("nan")] * 32), (1005, [None] + [1.0] * 31), (1006, [1.0, 2.0]), (1007, [2.0, 4.0])]
@@ -41,3 +40,11 @@ def test_links_and_components_match_brute_force(spark, monkeypatch):
     assert all(got[i].n_links == 0 and got[i].component_id == i and got[i].kept for i in range(1001, 1006))
     assert (got[1006].n_links, got[1007].component_id, got[1007].kept) == (1, 1006, False)
     assert near_vectors(df.limit(0)).collect() == []
+
+
+def test_keys_may_be_null_or_repeat(spark):
+    rows = [(None, [1.0, 0.0]), (None, [1.0, 0.1]), (5, [1.0, 0.05]), (5, [0.0, 1.0]), (None, [-1.0, 0.0]), (None, None)]
+    got = near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(None, 2, 5, False)] * 2 + [(5, 2, 5, True), (5, 0, 5, True)] + [(None, 0, None, False)] * 2, key=str
+    )

@@ -71,6 +71,8 @@ def test_repeated_rows_and_empty_table(spark):
     df = spark.createDataFrame([(7, "a b c d"), (7, "a b c d"), (3, "a b c d")], "doc_id long, text string")
     assert [r.component_id for r in near_duplicates(df).collect()] == [3, 3, 3]
     assert near_duplicates(df.limit(0)).collect() == []
+    odd = spark.createDataFrame([(None, "a b c d"), (7, "a b c d"), (None, "e f g"), (None, "e f g"), (7, "h i j k l")], "doc_id long, text string")
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in near_duplicates(odd).collect()) == [(0, 0), (0, 0), (0, 7), (7, 7), (7, 7)]
 
 
 def test_components_of_a_long_chain(spark):

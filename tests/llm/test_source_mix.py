@@ -29,6 +29,14 @@ def test_targets_match_step_by_step_sharing(spark):
         assert got.keys() == want.keys() and all(abs(got[s] - want[s]) < 1e-6 for s in want)
 
 
+def test_a_text_above_the_budget_is_taken_if_that_comes_nearer(spark):
+    df = spark.createDataFrame([(1, "w " * 35, "a"), (2, "w " * 9, "b"), (3, "w " * 30, "c"), (4, "w " * 500, "c")], "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in mix_documents(df.filter("source != 'c'"), weights=(73, 27)).collect()}
+    assert round(rows[1].target, 1) == 32.1 and rows[1].taken == 35
+    far = {r.doc_id: r.taken for r in mix_documents(df.filter("source = 'c' or source = 'a'"), weights=(6, 3)).collect()}
+    assert far == {1: 105, 3: 30, 4: 500}
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(9)
     docs = [(i, "w " * (rng.choice([3, 40, 40, 900]) if i % 9 else 0), rng.choice(["a", "a", "a", "a", "b", "c", None])) for i in range(600)] + [(999, None, "d")]

@@ -3,7 +3,7 @@ from collections import defaultdict
 
 import numpy as np
 
-from orderscope.llm.token_packs import best_fit, default_ranks, pack_tokens, tokenizer, unpack
+from orderscope.llm.token_packs import best_fit, default_ranks, encode, pack_tokens, tokenizer, unpack
 
 
 def slow_best_fit(sizes, most):
@@ -46,3 +46,12 @@ def test_round_trip(spark, monkeypatch):
         ids = [i for _, p in sorted(parts[key].items()) for i in p]
         assert ids[-1] == end and end not in ids[:-1] and encoding.decode(ids[:-1]) == (text or "")
     assert pack_tokens(df.limit(0), default_ranks()).collect() == []
+
+
+def test_long_white_space_is_encoded_as_the_pattern_would():
+    encoding, _ = tokenizer(open(default_ranks(), "rb").read())
+    for space in (" ", "\n", "　"):
+        for text in (space * 110_000, "a" + space * 110_000 + "b c" + space * 101_000 + "\n1"):
+            assert encode(encoding, text) == encoding.encode_ordinary(text)
+    text = "a" + " " * 2_000_000 + "b" + "\n" * 2_000_000
+    assert encoding.decode(encode(encoding, text)) == text
