@@ -29,10 +29,15 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each near-duplicate group, once."""
-    groups = simhash.near_duplicates(docs)
-    first = groups.filter("doc_id = component_id").select("doc_id")
-    return docs.select(COLUMNS).join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(COLUMNS)
+    """One document of each near-duplicate group, that with the smallest id. Rows are
+    told apart by a number of their own, so ids may be null or repeat."""
+    rows = stored(docs.select(COLUMNS).withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+    groups = simhash.near_duplicates(rows, key="row").withColumnRenamed("row", "of")
+    first = (
+        rows.select("row", "doc_id").join(groups, F.col("row") == F.col("of")).groupBy("component_id")
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row"))
+    )
+    return rows.join(first, "row", "left_semi").select(COLUMNS)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
