@@ -37,7 +37,7 @@ ORDER, RECENT = 5, 7
 GRAM_SHARE, WORD_SHARE = 2.0**-22, 2.0**-21
 #: Context bytes that choose a shard of the trie, and the distinct grams that a shard has on average, at most.
 SHARD_BYTES, SHARD_GRAMS, LEAST_SHARDS = 3, 1 << 20, 16
-#: Bytes of text looked at together; longer texts go in pieces, and a piece knows only its own past.
+#: Bytes of text looked at together; longer texts go in pieces.
 PIECE, COUNTED = 1 << 20, 1 << 23
 #: Trust in the document's own past after r right guesses in a row: (r + 0.3) / (r + 3).
 TRUST = (0.3, 3.0)
@@ -93,10 +93,31 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from flush()
 
 
+class EarlierPieces:
+    """What a long text's next piece is to know of those before it: the byte that
+    last followed each seven bytes, kept with them in one integer, and the right
+    guesses in a row so far."""
+
+    def __init__(self, run: int = 0):
+        self.known, self.run = np.zeros(0, np.uint64), run
+
+    def add(self, piece: bytes) -> None:
+        keys = np.concatenate([self.known, grams(np.frombuffer(piece, np.uint8))])[::-1]
+        self.known = keys[np.unique(keys >> np.uint64(8), return_index=True)[1]]
+
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the grams have a known context, and the bytes that followed."""
+        context = keys >> np.uint64(8)
+        at = np.minimum(np.searchsorted(self.known, context << np.uint64(8)), max(0, len(self.known) - 1))
+        found = np.flatnonzero(self.known[at] >> np.uint64(8) == context) if len(self.known) else np.zeros(0, int)
+        return found, self.known[at[found]] & np.uint64(255) if len(found) else np.zeros(0, np.uint64)
+
+
 class RecentPast:
-    """Guesses from the last place in the same piece with the same seven bytes before it."""
+    """Guesses from the last place in the same text with the same seven bytes before
+    it. The first part may go on with a text whose `earlier` pieces are known."""
 
-    def __init__(self, keys: np.ndarray, part: np.ndarray):
+    def __init__(self, keys: np.ndarray, part: np.ndarray, earlier: EarlierPieces | None = None):
         context = keys >> np.uint64(8)
         spread = context * np.uint64(0x9E3779B97F4A7C15) ^ part.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)
         # Sorted by hash and then by place, in one plain sort of integers.
@@ -107,14 +128,23 @@ class RecentPast:
         same = (context[now] == context[before]) & (part[now] == part[before])
         last = np.full(len(keys), -1)
         last[now[same]] = before[same]
-        self.at = np.flatnonzero(last >= 0)
-        self.guess = keys[last[self.at]] & np.uint64(255)
+        guess = np.where(last >= 0, keys[last] & np.uint64(255), np.uint64(0)) if len(keys) else keys
+        guessed = last >= 0
+        if earlier and len(earlier.known):
+            open_ = np.flatnonzero((part == 0) & ~guessed)
+            found, byte = earlier.find(keys[open_])
+            guess[open_[found]], guessed[open_[found]] = byte, True
+        self.at = np.flatnonzero(guessed)
+        self.guess = guess[self.at]
         self.right = self.guess == keys[self.at] & np.uint64(255)
         hit = np.zeros(len(keys), bool)
         hit[self.at[self.right]] = True
         place = np.arange(len(keys))
-        run = place - np.maximum.accumulate(np.where(hit, -1, place)) if len(keys) else place
-        self.run = np.r_[0, run[:-1]][self.at]
+        missed = np.maximum.accumulate(np.where(hit, -1, place)) if len(keys) else place
+        before = earlier.run if earlier else 0
+        run = place - missed + before * (missed < 0)
+        self.run = np.r_[before, run[:-1]][self.at]
+        self.run_after = int(run[-1]) if len(keys) else before
 
 
 #: A byte to be coded: its gram, above it the byte that the past expects and whether it expects any; right guesses before; row of its text.
@@ -122,11 +152,13 @@ CODED = np.dtype([("gram", "<u8"), ("run", "<u4"), ("row", "<i8")])
 GUESS, GUESSED = np.uint64(8 * (ORDER + 1)), np.uint64(1 << 8 * (ORDER + 2))
 
 
-def to_code(parts: list[bytes], rows: np.ndarray) -> np.ndarray:
+def to_code(parts: list[bytes], rows: np.ndarray, earlier: EarlierPieces | None = None) -> np.ndarray:
     """The parts' bytes, as CODED."""
     keys = _grams(parts)
     part = np.repeat(np.arange(len(parts)), [len(p) - RECENT for p in parts])
-    past = RecentPast(keys, part)
+    past = RecentPast(keys, part, earlier)
+    if earlier:
+        earlier.run = past.run_after
     coded = np.zeros(len(keys), CODED)
     coded["gram"], coded["row"] = suffix(keys, ORDER + 1), rows[part]
     coded["gram"][past.at] |= (past.guess << GUESS) | GUESSED
@@ -148,10 +180,13 @@ def byte_scores(trie: ByteTrie | HeldGrams, coded: np.ndarray) -> np.ndarray:
     return score
 
 
-def log_scores(trie: ByteTrie | HeldGrams, parts: list[bytes], rows: np.ndarray | None = None, rest: Callable[[np.ndarray], None] | None = None) -> np.ndarray:
+def log_scores(
+    trie: ByteTrie | HeldGrams, parts: list[bytes], rows: np.ndarray | None = None,
+    rest: Callable[[np.ndarray], None] | None = None, earlier: EarlierPieces | None = None,
+) -> np.ndarray:
     """Decimal logarithm of each part's probability. Bytes that held grams do not
     tell are left out and given to `rest`, with the parts' `rows`."""
-    coded = to_code(parts, np.zeros(len(parts), np.int64) if rows is None else rows)
+    coded = to_code(parts, np.zeros(len(parts), np.int64) if rows is None else rows, earlier)
     part = np.repeat(np.arange(len(parts)), [len(p) - RECENT for p in parts])
     score = byte_scores(trie, coded)
     if rest:
@@ -183,11 +218,11 @@ def _score(held_grams, common, shards: int):
     """A row for each piece of a text, the first with what the task knows of its words,
     one for each rarer word, and for each shard one with the bytes that it is to code."""
 
-    def flush(rest: pa.Array, parts: list[bytes], facts: list[tuple], rare: list[tuple]) -> pa.RecordBatch:
+    def flush(rest: pa.Array, parts: list[bytes], facts: list[tuple], rare: list[tuple], earlier: EarlierPieces) -> pa.RecordBatch:
         # A piece's own row has a word that no text can hold, so that it meets no count.
         rows = [(f[0], b" %d" % f[0], 0, *f[1:-1]) for f in facts] + [(*r, 0, 0, 0.0) for r in rare]
         open_ = []
-        scores = log_scores(held_grams.value, parts, np.array([f[0] for f in facts], np.int64), open_.append)
+        scores = log_scores(held_grams.value, parts, np.array([f[0] for f in facts], np.int64), open_.append, earlier)
         shard = _shard((open_[0]["gram"] >> np.uint64(8) & np.uint64((1 << 8 * SHARD_BYTES) - 1)).view(np.int64), shards)
         order = np.argsort(shard, kind="stable")
         used, first = np.unique(shard[order], return_index=True)
@@ -201,7 +236,7 @@ def _score(held_grams, common, shards: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, costs = common.value
-        costs = np.append(costs, 0.0)
+        costs, earlier = np.append(costs, 0.0), EarlierPieces()
         for batch in batches:
             rest, parts, facts, rare, held = batch.column(2), [], [], [], 0
             for place, (key, value) in enumerate(zip(batch.column(0).to_pylist(), batch.column(1))):
@@ -211,16 +246,23 @@ def _score(held_grams, common, shards: int):
                 unknown = np.flatnonzero(at < 0).tolist()
                 rare += [(key, word, n) for word, n in Counter(tokens[i] for i in unknown).items()]
                 fact = (key, len(tokens), len(tokens) - len(unknown), float(costs[at].sum()), place)
-                for piece in pieces(b" ".join(words) + END):
+                whole = b" ".join(words) + END
+                for number, piece in enumerate(pieces(whole), 1):
                     parts.append(piece)
                     facts.append(fact)
                     fact = (key, 0, 0, 0.0, None)
                     held += len(piece)
                     if held >= PIECE:
-                        yield flush(rest, parts, facts, rare)
+                        yield flush(rest, parts, facts, rare, earlier)
+                        more = number * PIECE < len(whole)
+                        if len(parts) > 1 or not more:  # what was known belongs to another text
+                            earlier = EarlierPieces(earlier.run * more)
+                        if more:
+                            earlier.add(piece)
                         parts, facts, rare, held = [], [], [], 0
             if parts:
-                yield flush(rest, parts, facts, rare)
+                yield flush(rest, parts, facts, rare, earlier)
+                earlier = EarlierPieces()
 
     return run
 

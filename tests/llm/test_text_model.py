@@ -5,7 +5,7 @@ import numpy as np
 
 from orderscope.llm import text_model
 from orderscope.llm.byte_trie import ByteTrie, shares
-from orderscope.llm.text_model import END, ORDER, START, log_scores, pieces, score_texts
+from orderscope.llm.text_model import END, ORDER, START, EarlierPieces, log_scores, pieces, score_texts
 
 
 def plain_trie(text, order):
@@ -52,6 +52,25 @@ def test_a_repeated_passage_costs_less_the_second_time():
     assert b"".join(p[7:] for p in pieces(passage * 9, 50)) == passage * 9
 
 
+def test_pieces_of_a_text_know_what_came_before():
+    rng = np.random.default_rng(6)
+    text = bytes(rng.integers(97, 101, 300).astype(np.uint8)) * 3 + b"so it goes on" + bytes(rng.integers(97, 123, 200).astype(np.uint8)) * 2 + END
+    trie, earlier, total = ByteTrie([]), EarlierPieces(), 0.0
+    for piece in pieces(text, 130):
+        total += log_scores(trie, [piece], earlier=earlier)[0]
+        earlier.add(piece)
+    assert np.isclose(total, log_scores(trie, [*pieces(text)])[0])
+
+
+def test_a_passage_repeated_across_a_piece_border_costs_less(spark):
+    rng = np.random.default_rng(7)
+    letters = np.frombuffer(b"abcdefghijklmnopqrstuvwxyz ", np.uint8)
+    half = letters[rng.integers(0, 27, text_model.PIECE - 1000)].tobytes().decode()
+    df = spark.createDataFrame([(0, "short"), (1, half), (2, half + " " + half), (3, "short")], "k long, text string")
+    score = {r.k: r.score for r in score_texts(df, df.limit(0)).collect()}
+    assert score[2] > 1.1 * score[1] and score[0] == score[3]
+
+
 def test_scores_and_baseline(spark):
     training = ["The cat sat on the mat."] * 30 + ["A dog ran.", None, ""]
     texts = {1: "the cat sat on the mat.", 2: "qzx vvv kkq", 3: None, 4: "", 5: "A\x0bDOG  ran.\n", 6: "x " * 5000}
