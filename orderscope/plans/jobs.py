@@ -29,6 +29,7 @@ from orderscope.operators import requests as rq
 from orderscope.operators import search as srch
 from orderscope.operators import staging as stg
 from orderscope.operators import traces as tr
+from orderscope.operators.completions import complete_once
 from orderscope.operators.marts import cluster_keys_fct, materialize
 from orderscope.operators.marts import fct_orders as build_fct
 from orderscope.operators.marts import order_search_view as build_view
@@ -45,7 +46,6 @@ from orderscope.sources.raw import SOURCE_TABLES, conform, defaults_filled, load
 TRACE_AS_OF = dt.datetime(2026, 1, 29, 0, 0)
 FRESHNESS_AS_OF = dt.datetime(2026, 3, 21, 0, 0)
 SPINE_AS_OF = dt.date(2026, 3, 21)
-TODAY = "2026-03-21"
 
 
 def _raw(spark: SparkSession, d: str) -> dict[str, DataFrame]:
@@ -322,30 +322,39 @@ def merge_fields(spark, d):
     )
 
 
-def complete_prompts(spark, d):
-    """Parse prompts of every free-text request, completed by the offline model."""
-    reqs = _requests(spark, d).where(F.col("free_text").isNotNull())
-    prompts = reqs.select(
-        "request_id", F.format_string(lang.PARSE_PROMPT, F.lit(""), F.lit(TODAY), F.col("free_text")).alias("prompt")
-    )
-    return lang.complete(prompts, "prompt", lang.offline_parse_model)
+# The jobs with a language model take it as an argument, with the folder of its
+# earlier completions. Without one, stand-ins answer offline and the table is new.
 
+def complete_prompts(spark, d, model_fn=lang.offline_parse_model, completions: str | None = None):
+    """Parse prompts of every free-text request, completed by the model."""
+    prompts = lang.parse_prompts(_requests(spark, d)).drop("received_at")
+    return complete_once(prompts, "prompt", model_fn, completions or work_path(spark, "completions"), lang.PARSE_PROMPT_VERSION)
 
-def extract_fields_model(spark, d):
-    """Fields of every free text. Without a language model, patterns and known names are used."""
-    return free_text_fields(spark, d)
 
+def extract_fields_model(spark, d, model_fn=lang.offline_parse_model, completions: str | None = None):
+    """Fields of every free text as a language model reads them, with likely names in its prompt."""
+    raw = _raw(spark, d)
+    return lang.extract_fields(_requests(spark, d), raw["customer_dim"], raw["facility_dim"], model_fn, completions or work_path(spark, "completions"))
 
-def rerank_model(spark, d):
-    run = _run(spark, d)
-    q = rq.summarize_request(run.requests).select("request_id", "query_text")
-    return lang.rerank_with_model(run.pool, build_view(_fct(spark, d)), q, lang.offline_rerank_model)
 
+def _model_rerank(spark, fct, model_fn, completions):
+    def rerank(pool, requests):
+        query = rq.summarize_request(requests).select("request_id", "query_text")
+        return lang.rerank_with_model(pool, build_view(fct), query, model_fn, completions)
+
+    return rerank
 
-def extract_metric_requests_model(spark, d):
-    reqs = _requests(spark, d)
-    mh, oh, route = rq.route_column(F.coalesce(F.col("mode"), F.lit("structured")), F.col("free_text"))
-    return lang.extract_metric_requests(reqs.where(route == "metric"))
+
+def rerank_model(spark, d, model_fn=lang.offline_rerank_model, completions: str | None = None):
+    fct = _fct(spark, d)
+    rerank = _model_rerank(spark, fct, model_fn, completions or work_path(spark, "completions"))
+    return run_search(read_source(spark, d, "search_requests"), fct, AS_OF, rerank).reranked
+
+
+def extract_metric_requests_model(spark, d, model_fn=lang.offline_metric_model, completions: str | None = None):
+    """Metric requests as a language model reads them from the questions."""
+    routed = rq.route_requests(_requests(spark, d)).where("route = 'metric'").select("request_id")
+    return lang.extract_metric_requests(_requests(spark, d).join(routed, "request_id"), model_fn, completions or work_path(spark, "completions"))
 
 
 def reuse_reranks(spark, d):
@@ -387,15 +396,13 @@ def metric_questions_answered(spark, d):
     return metric_answers.answer_metric_questions(questions, found, texts, _frames(spark, d))
 
 
-def search_orders_with_model(spark, d):
-    """Full search: fields read from free text fill the request, and the model's
-    order of the candidates decides. The offline models stand in for a language model."""
-    requests, fct = _filled_requests(spark, d), _fct(spark, d)
-    base = run_search(requests, fct, AS_OF)
-    q = rq.summarize_request(base.requests).select("request_id", "query_text")
-    reranked = lang.rerank_with_model(base.pool, build_view(fct), q, lang.offline_rerank_model)
-    run = run_search(requests, fct, AS_OF, reranked=reranked.select("request_id", "ranked_ids", "rationale"))
-    return search_results(run)
+def search_orders_with_model(spark, d, parse_fn=lang.offline_parse_model, rerank_fn=lang.offline_rerank_model, completions: str | None = None):
+    """Full search: fields that the model reads from free text fill the request, and
+    its order of the candidates decides."""
+    completions, fct = completions or work_path(spark, "completions"), _fct(spark, d)
+    read = extract_fields_model(spark, d, parse_fn, completions)
+    requests = stored(ft.fill_from_text(_requests(spark, d), read), "model_filled_requests")
+    return search_results(run_search(requests, fct, AS_OF, _model_rerank(spark, fct, rerank_fn, completions)))
 
 
 def delivery_performance(spark, d):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,16 +35,17 @@ def run_search(
     search_requests: DataFrame,
     fct: DataFrame,
     as_of: dt.datetime = AS_OF,
-    reranked: DataFrame | None = None,
+    rerank: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
 ) -> SearchRun:
-    """Validate, route, retrieve, rerank (default: keep score order), choose,
-    fetch the payload and attach reasons for every request at once."""
+    """Validate, route, retrieve, rerank, choose, fetch the payload and attach
+    reasons for every request at once. `rerank` makes of the pools and the requests
+    the ranked ids of each pool; by default score order stays."""
     reqs = rq.earliest_received(search_requests)
     validated = rq.validate_requests(reqs)
     lookups = stored(rq.lookup_requests(reqs), "lookups")
     candidates = stored(srch.all_candidates(lookups, fct, as_of), "candidates")
     pool = srch.rerank_pool(lookups, candidates)
-    rr = reranked if reranked is not None else srch.default_rerank(pool)
+    rr = rerank(pool, reqs) if rerank else srch.default_rerank(pool)
     chosen = srch.choose_top_n(lookups, candidates, rr)
     matches = srch.final_matches(chosen, order_search_view(fct))
     reasons = srch.match_reasons(matches, lookups)

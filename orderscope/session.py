@@ -7,6 +7,7 @@ import re
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
@@ -67,6 +68,17 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def read_existing(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A stored table, or None before anything was written to it."""
+    try:
+        reader = spark.read.schema(schema) if schema else spark.read
+        return reader.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors' Python workers (once per
     session): Arrow-batched helpers are pickled by reference to their module."""
