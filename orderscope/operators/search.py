@@ -1,11 +1,13 @@
 """Order search for a whole table of requests: exact id, PO and fuzzy paths,
 ranking, the final payload and match reasons.
 
-Fuzzy retrieval avoids a requests x orders nested loop. Names, alias, city,
-state and zip depend only on an order's (customer, facility) "place", so tokens
-are matched with the few distinct places through a gram index and scored once
-per place. Orders then join by place, and only those that can still be among a
-request's best.
+Fuzzy retrieval never pairs requests with orders or with places. Names, alias,
+city, state and zip depend only on an order's (customer, facility) "place", so
+tokens are matched with the distinct places through a gram index and scored once
+per place. Orders stand in lists: by place or for all places together, by status
+or for all, by what else adds to their score, in the order of their ids. A
+request scores whole lists and reads the heads of those that can still hold one of
+its best. Orders that a token finds by their own ids are looked up one by one.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderscope.functions.text import count_like_hits, drop_stop_words, search_blob
-from orderscope.operators.substring_index import substring_matches
+from orderscope.functions.text import count_like_hits, drop_stop_words, like_contains, search_blob
+from orderscope.operators.substring_index import LONG_GRAMS, substring_matches
 from orderscope.schemas import STATUS_PAYLOAD
 from orderscope.session import stored
 
@@ -108,6 +110,19 @@ def window_filter(req_prefix: str = "") -> Column:
     return c
 
 
+#: Tokens that so many orders hold that they are kept as bits of the order, at
+#: most, and how they are found: orders looked at, and how many of those hold one.
+COMMON_TOKENS, SAMPLE, SAMPLE_HITS = 30, 2000, 20
+ANY = "*"
+#: What recent and priority orders have on top at most.
+MOST_BONUS = 8
+
+
+def _asks(fuzzy: DataFrame) -> DataFrame:
+    """Fuzzy requests with a key that those share which ask for the same."""
+    return fuzzy.withColumn("ask", F.sha2(F.to_json(F.struct("ftoks", "ctoks", "ttoks", "status", "date_start", "date_end"), {"ignoreNullFields": "false"}), 256))
+
+
 def _order_level_tokens(index: DataFrame) -> str:
     """Pattern of the tokens that may need an order's own text: those of digits and
     the few other characters that order ids and POs hold, and all with a wildcard,
@@ -117,39 +132,64 @@ def _order_level_tokens(index: DataFrame) -> str:
     return "_|^[0-9" + "".join(f"\\x{{{ord(c):X}}}" for c in found) + "]+$"
 
 
-def _place_points(fuzzy: DataFrame, places: DataFrame) -> DataFrame:
-    """(request_id, place keys, points, gate) for every place that some token hits.
+def _common_tokens(tokens: DataFrame, index: DataFrame) -> list[str]:
+    """The order-level tokens that many orders hold, judged by a sample. The choice
+    decides how an order is found, not whether."""
+    some = index.select("order_id", F.col("own_text").alias("text")).orderBy(F.xxhash64("order_id")).limit(SAMPLE)
+    held = substring_matches(tokens, some, ["order_id"]).groupBy("token").count().where(F.col("count") >= SAMPLE_HITS)
+    return [r.token for r in held.orderBy(F.desc("count"), "token").limit(COMMON_TOKENS).collect()]
+
+
+def _place_points(asks: DataFrame, places: DataFrame) -> DataFrame:
+    """(ask, place, points, opens) for every place that some token hits.
 
     Name hits and hits in the place's part of the blob are the same for all
-    orders of a place, so they are scored once per place."""
-    hits = []
+    orders of a place, so they are scored once per place. Where orders of any
+    place may pass the gate, all places together are one more, without points."""
+    hits = asks.where("anywhere").select("ask", F.lit(ANY).alias("place"), F.lit(0).alias("points"), F.lit(0).alias("opens"))
     for tokens, text, points, gate in (
         ("ftoks", "facility_name_norm", 20, F.lit(1)), ("ctoks", "customer_name_norm", 15, F.lit(1)),
         ("place_toks", "place_text", 5, F.when(F.col("gate") == "blob", F.array_contains("ktoks", F.col("token")).cast("int")).otherwise(0)),
     ):
-        asked = fuzzy.select("request_id", "gate", "ktoks", F.explode(tokens).alias("token"))
-        found = substring_matches(asked, places.select(*PLACE_KEYS, F.col(text).alias("text")), PLACE_KEYS)
-        hits.append(asked.join(found, "token").select("request_id", *PLACE_KEYS, F.lit(points).alias("points"), gate.alias("opens")))
-    # Requests without a gate, and those whose keywords may be found in an order id, look at every place.
-    whole = fuzzy.where("every_place").select("request_id").join(places.select(*PLACE_KEYS), F.lit(True))
-    hits.append(whole.select("request_id", *PLACE_KEYS, F.lit(0).alias("points"), F.lit(0).alias("opens")))
-    return hits[0].unionByName(hits[1]).unionByName(hits[2]).unionByName(hits[3]).groupBy("request_id", *PLACE_KEYS).agg(
-        F.sum("points").alias("points"), F.max("opens").alias("opens")
+        asked = asks.select("ask", "gate", "ktoks", F.explode(tokens).alias("token"))
+        found = substring_matches(asked, places.select("place", F.col(text).alias("text")), ["place"])
+        hits = hits.unionByName(asked.join(found, "token").select("ask", "place", F.lit(points).alias("points"), gate.alias("opens")))
+    return hits.groupBy("ask", "place").agg(F.sum("points").alias("points"), F.max("opens").alias("opens"))
+
+
+def _lists(index: DataFrame, k: int, *by: str) -> tuple[DataFrame, DataFrame]:
+    """Lists of orders that score alike, as (sizes, heads): an order stands in that
+    of its place and that of all places, each for its status and for all, and each
+    `split` by the common tokens in the order or not."""
+    keys = [
+        F.struct(F.expr(p).alias("place"), F.expr(s).alias("status_key"), F.lit(split).alias("split"), F.expr("own" if split else "0").alias("own"))
+        for p in ("place", f"'{ANY}'") for s in ("status_key", f"'{ANY}'") for split in (True, False)
+    ]
+    listed = index.select("order_id", "bonus", *by, F.explode(F.array(*keys)).alias("list")).select("order_id", "list.*", "bonus", *by)
+    same = ["place", "status_key", "split", "bonus", "own", *by]
+    sizes = listed.groupBy(*same).agg(F.count("*").alias("n"), F.min("order_id").alias("first_id"), F.max("order_id").alias("last_id"))
+    nth = F.row_number().over(Window.partitionBy(*same).orderBy("order_id"))
+    return sizes, listed.withColumn("nth", nth).where(F.col("nth") <= k).drop("nth")
+
+
+def _near_places(asked: DataFrame, sizes: DataFrame, k: int) -> DataFrame:
+    """Asked places without those that even their best orders cannot lift to the
+    points of the places that have ``k`` orders already."""
+    totals = sizes.where("not split").groupBy("place", "status_key").agg(F.sum("n").alias("n"))
+    order = Window.partitionBy("ask").orderBy(F.desc("points"))
+    full = (
+        asked.where(f"place != '{ANY}' and (opens = 1 or gate = 'none')").join(totals, ["place", "status_key"]).groupBy("ask", "points").agg(F.sum("n").alias("n"))
+        .withColumn("upto", F.sum("n").over(order)).where(F.col("upto") >= k).groupBy("ask").agg(F.max("points").alias("full"))
     )
+    return asked.join(full, "ask", "left").where(F.col("full").isNull() | (F.col("points") + MOST_BONUS + F.col("most_own") >= F.col("full"))).drop("full")
 
 
-def _least_scores(scored: DataFrame, index: DataFrame, k: int) -> DataFrame:
-    """Per request the greatest score that at least ``k`` of its orders reach, from
-    the number of orders per place, status and bonus; nothing below it can be a result."""
-    counts = index.groupBy(*PLACE_KEYS, "status_key", "bonus").agg(F.count(F.lit(1)).alias("n"))
-    all_statuses = counts.groupBy(*PLACE_KEYS, "bonus").agg(F.sum("n").alias("n")).withColumn("status_key", F.lit("*"))
-    reached = Window.partitionBy("request_id").orderBy(F.col("score").desc())
-    return (
-        scored.join(counts.unionByName(all_statuses), [*PLACE_KEYS, "status_key"])
-        .groupBy("request_id", (F.col("points") + F.col("bonus")).alias("score")).agg(F.sum("n").alias("n"))
-        .withColumn("upto", F.sum("n").over(reached)).where(F.col("upto") >= k)
-        .groupBy("request_id").agg(F.max("score").alias("least"))
-    )
+def _safe_ends(scored: DataFrame, k: int) -> DataFrame:
+    """Per ask the score (negative) and last id of the list with which ``k`` orders are
+    safe: whatever comes after both cannot be a result. The lists of all places
+    overlap the others and are added up on their own."""
+    order = Window.partitionBy("ask", F.col("place") == ANY).orderBy("down", "last_id")
+    return scored.withColumn("upto", F.sum("n").over(order)).where(F.col("upto") >= k).groupBy("ask").agg(F.min(F.struct("down", "last_id")).alias("safe"))
 
 
 def retrieve_candidates(
@@ -158,54 +198,96 @@ def retrieve_candidates(
     """Fuzzy path: gate, filter and score orders; best ``k`` per request by
     score descending, then order id.
 
-    The score is a place's points plus what depends on the order: a bonus for
-    recent and priority orders, and free-text tokens that may need its ids. For
-    requests without date window and without such tokens, scores are known from
-    counts alone. They leave out places and bonuses that cannot reach the first
-    ``k``, and orders that ``k`` equal ones precede. Other requests look at all
-    orders of their places. ``prune=False`` treats all requests that way.
+    Orders of one list have the same score for a request, but for rare tokens in
+    their own ids, so its first ``k`` by id are enough. Requests with a date window
+    read the lists of single days, by month. Orders with a rare token in their
+    ids are scored by themselves; the higher one of two scores counts, as a list
+    leaves such hits out. ``prune=False`` also reads lists that come after the
+    point where ``k`` results are safe. Requests that ask for the same are
+    answered once.
     """
     recent = F.datediff(F.lit(as_of.date()), F.to_date("status_last_updated_ts")) <= 30
     bonus = F.when(F.coalesce(recent, F.lit(False)), 5).otherwise(0) + F.when(F.coalesce("priority_flag", F.lit(False)), 3).otherwise(0)
-    index = stored(search_index(fct).withColumns({"bonus": bonus, "status_key": F.lower("status")}), "search_index")
+    fuzzy = stored(_asks(fuzzy_requests(lookups)), "fuzzy_requests")
+    asks = fuzzy.drop("request_id").dropDuplicates(["ask"])
+    longest = asks.select(F.max(F.array_max(F.transform("ttoks", F.length)))).first()[0] or 0
+    index = stored(search_index(fct).withColumns({
+        "bonus": bonus, "status_key": F.lower("status"), "place": F.concat_ws("|", *PLACE_KEYS),
+        "own_text": F.substring("search_blob", F.lit(1), F.length("o_text") + longest), "day": F.to_date("order_created_ts"),
+        "midnight": F.col("order_created_ts") == F.to_date("order_created_ts").cast("timestamp_ntz"),
+    }), "search_index")
     by_order = _order_level_tokens(index)
-    fuzzy = stored(fuzzy_requests(lookups).withColumns({
-        "order_toks": F.filter("ttoks", lambda t: t.rlike(by_order)), "place_toks": F.filter("ttoks", lambda t: ~t.rlike(by_order)),
+    own_tokens = asks.select(F.explode("ttoks").alias("token")).where(F.col("token").rlike(by_order)).distinct()
+    common = _common_tokens(own_tokens, index)
+    bit = lambda holds: sum((F.when(holds(t), 1 << i).otherwise(0) for i, t in enumerate(common)), F.lit(0))
+    said = lambda t: F.size(F.filter("ttoks", lambda x: x == t))
+    own_points = sum((F.when(F.col("own").bitwiseAND(F.lit(1 << i)) != 0, said(t)).otherwise(0) for i, t in enumerate(common)), F.lit(0))
+    index = index.withColumn("own", bit(lambda t: like_contains(F.col("search_blob"), F.lit(t))))
+    rest = lambda tokens: F.filter(tokens, lambda t: ~t.isin(common)) if common else F.col(tokens)
+    asks = stored(asks.withColumns({
+        "place_toks": rest("ttoks"), "rare_toks": F.filter(rest("ttoks"), lambda t: t.rlike(by_order)),
+        "opening": F.when(F.col("gate") == "blob", bit(lambda t: F.array_contains("ktoks", t))).otherwise(0),
     }).withColumns({
-        "order_gate": F.when(F.col("gate") == "blob", F.array_intersect("ktoks", "order_toks")).otherwise(F.array().cast("array<string>")),
-        "status_key": F.coalesce("status", F.lit("*")),
-    }).withColumns({
-        "every_place": (F.col("gate") == "none") | (F.size("order_gate") > 0),
-        "counted": F.lit(prune) & F.col("date_start").isNull() & F.col("date_end").isNull() & (F.size("order_toks") == 0),
-    }), "fuzzy_requests")
-    places = index.select(*PLACE_KEYS, "customer_name_norm", "facility_name_norm", "place_text").distinct()
-    asked = fuzzy.select("request_id", "gate", "order_gate", "order_toks", "counted", "status_key", F.col("status").alias("r_status"), F.col("date_start").alias("r_date_start"), F.col("date_end").alias("r_date_end"))
-    scored = _place_points(fuzzy, places).join(asked, "request_id").where((F.col("opens") == 1) | (F.col("gate") == "none") | (F.size("order_gate") > 0))
-    scored = stored(scored, "scored_places")
-    status_points = F.when(F.col("r_status").isNotNull(), 25).otherwise(0)
-
-    counted = scored.where("counted")
-    order_cols = index.select("order_id", *PLACE_KEYS, "status", "order_created_ts", "bonus", "search_blob")
-    first = lambda *by: F.row_number().over(Window.partitionBy(*PLACE_KEYS, "bonus", *by).orderBy("order_id"))
-    heads = index.select("order_id", *PLACE_KEYS, "bonus", F.col("status_key").alias("own_status"), first().alias("nth"), first("status_key").alias("nth_of_status")).where(F.col("nth_of_status") <= k)
-    reach = F.filter(F.array(*(F.lit(b) for b in (0, 3, 5, 8))), lambda b: F.col("points") + b >= F.coalesce("least", F.lit(0)))
-    few = (
-        counted.join(_least_scores(counted, index, k), "request_id", "left")
-        .select("request_id", *PLACE_KEYS, "points", "r_status", F.explode(reach).alias("bonus"))
-        .join(heads, [*PLACE_KEYS, "bonus"])
-        .where(F.when(F.col("r_status").isNull(), F.col("nth") <= k).otherwise(F.col("own_status") == F.col("r_status")))
-        .select("request_id", "order_id", (F.col("points") + F.col("bonus") + status_points).cast("double").alias("score"))
+        "anywhere": (F.col("gate") == "none") | (F.col("opening") != 0), "status_key": F.coalesce("status", F.lit(ANY)),
+        "most_own": 5 * sum((said(t) for t in common), F.lit(0)), "split": F.arrays_overlap("ttoks", F.array(*map(F.lit, common)).cast("array<string>")),
+        "dated": F.col("date_start").isNotNull() | F.col("date_end").isNotNull(),
+    }), "asks")
+
+    places = index.select("place", "customer_name_norm", "facility_name_norm", "place_text").distinct()
+    status_points = F.when(F.col("status").isNotNull(), 25).otherwise(0)
+    score = F.col("points") + F.col("bonus") + status_points + 5 * own_points
+    opened = (F.col("opens") == 1) | (F.col("gate") == "none") | (F.col("opening").bitwiseAND(F.col("own")) != 0)
+    asked = stored(
+        _place_points(asks, places).join(asks.select("ask", "gate", "ttoks", "opening", "status", "status_key", "date_start", "date_end", "dated", "most_own", "split"), "ask")
+        .where("opens = 1 or gate = 'none' or opening != 0"), "asked_places",
     )
-    opened = (F.col("opens") == 1) | (F.col("gate") == "none") | (count_like_hits(F.col("order_gate"), F.col("search_blob")) > 0)
-    rest = (
-        scored.where("not counted").drop("status_key").join(order_cols, PLACE_KEYS).where(window_filter("r_") & opened)
-        .select("request_id", "order_id", (F.col("points") + F.col("bonus") + status_points + 5 * count_like_hits(F.col("order_toks"), F.col("search_blob"))).cast("double").alias("score"))
+
+    sizes, heads = _lists(index, k)
+    undated = asked.where("not dated")
+    if prune:
+        undated = _near_places(undated, sizes, k)
+    scored = undated.join(sizes, ["place", "status_key", "split"]).where(opened).select(
+        "ask", "place", "status_key", "split", "bonus", "own", "n", "first_id", "last_id", (-score).alias("down")
     )
-    w = Window.partitionBy("request_id").orderBy(F.col("score").desc(), F.col("order_id").asc())
-    return (
-        few.unionByName(rest).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-        .select("request_id", F.col("rank").cast("int").alias("rank"), "order_id", "score")
+    if prune:
+        scored = stored(scored, "scored_lists")
+        scored = scored.join(_safe_ends(scored, k), "ask", "left")
+    else:
+        scored = scored.withColumn("safe", F.lit(None).cast("struct<down:int,last_id:string>"))
+    within = lambda order_id: F.col("safe").isNull() | (F.struct("down", F.col(order_id).alias("last_id")) <= F.col("safe"))
+    undated = scored.where(within("first_id")).join(heads, ["place", "status_key", "split", "bonus", "own"]).where(within("order_id")).select("ask", "order_id", (-F.col("down")).alias("score"))
+
+    first, last = index.agg(F.min("day"), F.max("day")).first()
+    _, of_days = _lists(index, k, "day", "midnight")
+    start, end = F.greatest(F.col("date_start"), F.lit(first)), F.least(F.col("date_end"), F.lit(last))
+    months = F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month")))
+    in_time = (F.col("date_start").isNull() | (F.col("day") >= F.col("date_start"))) & (
+        F.col("date_end").isNull() | (F.col("day") < F.col("date_end")) | (F.col("day") == F.col("date_end")) & F.col("midnight")
+    )
+    dated = (
+        asked.where("dated").where(start <= end).withColumn("month", months)
+        .join(of_days.withColumn("month", F.trunc("day", "month")), ["place", "status_key", "split", "month"]).where(in_time & opened)
+        .select("ask", "order_id", score.alias("score"))
+    )
+
+    rare = asks.select("ask", F.explode("rare_toks").alias("token"))
+    found = rare.join(substring_matches(rare, index.select("order_id", F.col("own_text").alias("text")), ["order_id"], sizes=LONG_GRAMS), "token")
+    hits = lambda tokens, text: count_like_hits(F.col(tokens), F.col(text))
+    named, keyed = hits("ftoks", "facility_name_norm") + hits("ctoks", "customer_name_norm") > 0, hits("ktoks", "search_blob") > 0
+    alone = (
+        found.select("ask", "order_id").distinct().join(asks.withColumnRenamed("status", "r_status").withColumnsRenamed({"date_start": "r_date_start", "date_end": "r_date_end"}).drop("status_key"), "ask")
+        .join(index, "order_id").where(window_filter("r_") & F.when(F.col("gate") == "name", named).when(F.col("gate") == "blob", keyed).otherwise(True))
+        .select("ask", "order_id", (
+            F.col("bonus") + F.when(F.col("r_status").isNotNull(), 25).otherwise(0) + 20 * hits("ftoks", "facility_name_norm")
+            + 15 * hits("ctoks", "customer_name_norm") + 5 * hits("ttoks", "search_blob")
+        ).alias("score"))
+    )
+    w = Window.partitionBy("ask").orderBy(F.col("score").desc(), F.col("order_id").asc())
+    best = (
+        undated.unionByName(dated).unionByName(alone).groupBy("ask", "order_id").agg(F.max("score").cast("double").alias("score"))
+        .withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
     )
+    return fuzzy.select("request_id", "ask").join(best, "ask").select("request_id", "rank", "order_id", "score")
 
 
 def all_candidates(lookups: DataFrame, fct: DataFrame, as_of: dt.datetime, k: int = MAX_CANDIDATES) -> DataFrame:
