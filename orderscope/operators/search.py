@@ -13,6 +13,8 @@ its best. Orders that a token finds by their own ids are looked up one by one.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -110,8 +112,8 @@ def window_filter(req_prefix: str = "") -> Column:
     return c
 
 
-#: Tokens that so many orders hold that they are kept as bits of the order, at
-#: most, and how they are found: orders looked at, and how many of those hold one.
+#: Parts of order ids and POs that so many orders share that they are kept as bits of
+#: the order, at most, and how they are found: orders looked at, and how many hold one.
 COMMON_TOKENS, SAMPLE, SAMPLE_HITS = 30, 2000, 20
 ANY = "*"
 #: What recent and priority orders have on top at most.
@@ -132,11 +134,11 @@ def _order_level_tokens(index: DataFrame) -> str:
     return "_|^[0-9" + "".join(f"\\x{{{ord(c):X}}}" for c in found) + "]+$"
 
 
-def _common_tokens(tokens: DataFrame, index: DataFrame) -> list[str]:
-    """The order-level tokens that many orders hold, judged by a sample. The choice
-    decides how an order is found, not whether."""
-    some = index.select("order_id", F.col("own_text").alias("text")).orderBy(F.xxhash64("order_id")).limit(SAMPLE)
-    held = substring_matches(tokens, some, ["order_id"]).groupBy("token").count().where(F.col("count") >= SAMPLE_HITS)
+def _common_tokens(index: DataFrame) -> list[str]:
+    """Parts of ids that many orders share, judged by a sample. The choice decides
+    how an order is found, not whether."""
+    parts = index.orderBy(F.xxhash64("order_id")).limit(SAMPLE).select(F.explode(F.array_distinct(F.regexp_extract_all("o_text", F.lit("[a-z0-9]+"), F.lit(0)))).alias("token"))
+    held = parts.groupBy("token").count().where(F.col("count") >= SAMPLE_HITS)
     return [r.token for r in held.orderBy(F.desc("count"), "token").limit(COMMON_TOKENS).collect()]
 
 
@@ -192,9 +194,47 @@ def _safe_ends(scored: DataFrame, k: int) -> DataFrame:
     return scored.withColumn("upto", F.sum("n").over(order)).where(F.col("upto") >= k).groupBy("ask").agg(F.min(F.struct("down", "last_id")).alias("safe"))
 
 
-def retrieve_candidates(
-    lookups: DataFrame, fct: DataFrame, as_of: dt.datetime, k: int = MAX_CANDIDATES, prune: bool = True
-) -> DataFrame:
+@dataclass
+class OrderLists:
+    """What searches need to know of the orders, as stored tables. It depends on the
+    orders alone, so one set serves any number of request tables or micro-batches."""
+
+    index: DataFrame
+    places: DataFrame
+    sizes: DataFrame
+    heads: DataFrame
+    of_days: DataFrame
+    common: list[str]
+    by_order: str
+    days: tuple[dt.date, dt.date]
+    k: int
+
+
+def order_lists(fct: DataFrame, as_of: dt.datetime, k: int = MAX_CANDIDATES) -> OrderLists:
+    """Store the orders and the lists that requests for their best ``k`` read."""
+    recent = F.datediff(F.lit(as_of.date()), F.to_date("status_last_updated_ts")) <= 30
+    bonus = F.when(F.coalesce(recent, F.lit(False)), 5).otherwise(0) + F.when(F.coalesce("priority_flag", F.lit(False)), 3).otherwise(0)
+    plain = search_index(fct)
+    common = _common_tokens(plain)
+    index = stored(plain.withColumns({
+        "bonus": bonus, "status_key": F.lower("status"), "place": F.concat_ws("|", *PLACE_KEYS), "day": F.to_date("order_created_ts"),
+        "midnight": F.col("order_created_ts") == F.to_date("order_created_ts").cast("timestamp_ntz"),
+        "own": _bits(common, lambda t: like_contains(F.col("search_blob"), F.lit(t))),
+    }), "search_index")
+    sizes, heads = _lists(index, k)
+    _, of_days = _lists(index, k, "day", "midnight")
+    places = index.select("place", "customer_name_norm", "facility_name_norm", "place_text").distinct()
+    return OrderLists(
+        index, stored(places, "places"), stored(sizes, "list_sizes"), stored(heads, "list_heads"),
+        stored(of_days.withColumn("month", F.trunc("day", "month")), "day_lists"), common, _order_level_tokens(index), tuple(index.agg(F.min("day"), F.max("day")).first()), k,
+    )
+
+
+def _bits(tokens: list[str], holds: Callable[[str], Column]) -> Column:
+    return sum((F.when(holds(t), 1 << i).otherwise(0) for i, t in enumerate(tokens)), F.lit(0))
+
+
+def retrieve_candidates(lookups: DataFrame, orders: OrderLists, prune: bool = True) -> DataFrame:
     """Fuzzy path: gate, filter and score orders; best ``k`` per request by
     score descending, then order id.
 
@@ -206,43 +246,29 @@ def retrieve_candidates(
     point where ``k`` results are safe. Requests that ask for the same are
     answered once.
     """
-    recent = F.datediff(F.lit(as_of.date()), F.to_date("status_last_updated_ts")) <= 30
-    bonus = F.when(F.coalesce(recent, F.lit(False)), 5).otherwise(0) + F.when(F.coalesce("priority_flag", F.lit(False)), 3).otherwise(0)
+    index, sizes, common, k = orders.index, orders.sizes, orders.common, orders.k
     fuzzy = stored(_asks(fuzzy_requests(lookups)), "fuzzy_requests")
     asks = fuzzy.drop("request_id").dropDuplicates(["ask"])
-    longest = asks.select(F.max(F.array_max(F.transform("ttoks", F.length)))).first()[0] or 0
-    index = stored(search_index(fct).withColumns({
-        "bonus": bonus, "status_key": F.lower("status"), "place": F.concat_ws("|", *PLACE_KEYS),
-        "own_text": F.substring("search_blob", F.lit(1), F.length("o_text") + longest), "day": F.to_date("order_created_ts"),
-        "midnight": F.col("order_created_ts") == F.to_date("order_created_ts").cast("timestamp_ntz"),
-    }), "search_index")
-    by_order = _order_level_tokens(index)
-    own_tokens = asks.select(F.explode("ttoks").alias("token")).where(F.col("token").rlike(by_order)).distinct()
-    common = _common_tokens(own_tokens, index)
-    bit = lambda holds: sum((F.when(holds(t), 1 << i).otherwise(0) for i, t in enumerate(common)), F.lit(0))
     said = lambda t: F.size(F.filter("ttoks", lambda x: x == t))
     own_points = sum((F.when(F.col("own").bitwiseAND(F.lit(1 << i)) != 0, said(t)).otherwise(0) for i, t in enumerate(common)), F.lit(0))
-    index = index.withColumn("own", bit(lambda t: like_contains(F.col("search_blob"), F.lit(t))))
     rest = lambda tokens: F.filter(tokens, lambda t: ~t.isin(common)) if common else F.col(tokens)
     asks = stored(asks.withColumns({
-        "place_toks": rest("ttoks"), "rare_toks": F.filter(rest("ttoks"), lambda t: t.rlike(by_order)),
-        "opening": F.when(F.col("gate") == "blob", bit(lambda t: F.array_contains("ktoks", t))).otherwise(0),
+        "place_toks": rest("ttoks"), "rare_toks": F.filter(rest("ttoks"), lambda t: t.rlike(orders.by_order)),
+        "opening": F.when(F.col("gate") == "blob", _bits(common, lambda t: F.array_contains("ktoks", t))).otherwise(0),
     }).withColumns({
         "anywhere": (F.col("gate") == "none") | (F.col("opening") != 0), "status_key": F.coalesce("status", F.lit(ANY)),
         "most_own": 5 * sum((said(t) for t in common), F.lit(0)), "split": F.arrays_overlap("ttoks", F.array(*map(F.lit, common)).cast("array<string>")),
         "dated": F.col("date_start").isNotNull() | F.col("date_end").isNotNull(),
     }), "asks")
 
-    places = index.select("place", "customer_name_norm", "facility_name_norm", "place_text").distinct()
     status_points = F.when(F.col("status").isNotNull(), 25).otherwise(0)
     score = F.col("points") + F.col("bonus") + status_points + 5 * own_points
     opened = (F.col("opens") == 1) | (F.col("gate") == "none") | (F.col("opening").bitwiseAND(F.col("own")) != 0)
     asked = stored(
-        _place_points(asks, places).join(asks.select("ask", "gate", "ttoks", "opening", "status", "status_key", "date_start", "date_end", "dated", "most_own", "split"), "ask")
+        _place_points(asks, orders.places).join(asks.select("ask", "gate", "ttoks", "opening", "status", "status_key", "date_start", "date_end", "dated", "most_own", "split"), "ask")
         .where("opens = 1 or gate = 'none' or opening != 0"), "asked_places",
     )
 
-    sizes, heads = _lists(index, k)
     undated = asked.where("not dated")
     if prune:
         undated = _near_places(undated, sizes, k)
@@ -255,23 +281,24 @@ def retrieve_candidates(
     else:
         scored = scored.withColumn("safe", F.lit(None).cast("struct<down:int,last_id:string>"))
     within = lambda order_id: F.col("safe").isNull() | (F.struct("down", F.col(order_id).alias("last_id")) <= F.col("safe"))
-    undated = scored.where(within("first_id")).join(heads, ["place", "status_key", "split", "bonus", "own"]).where(within("order_id")).select("ask", "order_id", (-F.col("down")).alias("score"))
+    undated = scored.where(within("first_id")).join(orders.heads, ["place", "status_key", "split", "bonus", "own"]).where(within("order_id")).select("ask", "order_id", (-F.col("down")).alias("score"))
 
-    first, last = index.agg(F.min("day"), F.max("day")).first()
-    _, of_days = _lists(index, k, "day", "midnight")
-    start, end = F.greatest(F.col("date_start"), F.lit(first)), F.least(F.col("date_end"), F.lit(last))
+    start, end = F.greatest(F.col("date_start"), F.lit(orders.days[0])), F.least(F.col("date_end"), F.lit(orders.days[1]))
     months = F.explode(F.sequence(F.trunc(start, "month"), F.trunc(end, "month"), F.expr("interval 1 month")))
     in_time = (F.col("date_start").isNull() | (F.col("day") >= F.col("date_start"))) & (
         F.col("date_end").isNull() | (F.col("day") < F.col("date_end")) | (F.col("day") == F.col("date_end")) & F.col("midnight")
     )
     dated = (
         asked.where("dated").where(start <= end).withColumn("month", months)
-        .join(of_days.withColumn("month", F.trunc("day", "month")), ["place", "status_key", "split", "month"]).where(in_time & opened)
+        .join(orders.of_days, ["place", "status_key", "split", "month"]).where(in_time & opened)
         .select("ask", "order_id", score.alias("score"))
     )
 
     rare = asks.select("ask", F.explode("rare_toks").alias("token"))
-    found = rare.join(substring_matches(rare, index.select("order_id", F.col("own_text").alias("text")), ["order_id"], sizes=LONG_GRAMS), "token")
+    # A wildcard may reach from the end of the PO into the place's text.
+    border = asks.select(F.max(F.array_max(F.transform(F.filter("rare_toks", lambda t: F.contains(t, F.lit("_"))), F.length)))).first()[0] or 0
+    own_texts = index.select("order_id", F.substring("search_blob", F.lit(1), F.length("o_text") + border).alias("text"))
+    found = rare.join(substring_matches(rare, own_texts, ["order_id"], sizes=LONG_GRAMS), "token")
     hits = lambda tokens, text: count_like_hits(F.col(tokens), F.col(text))
     named, keyed = hits("ftoks", "facility_name_norm") + hits("ctoks", "customer_name_norm") > 0, hits("ktoks", "search_blob") > 0
     alone = (
@@ -290,13 +317,13 @@ def retrieve_candidates(
     return fuzzy.select("request_id", "ask").join(best, "ask").select("request_id", "rank", "order_id", "score")
 
 
-def all_candidates(lookups: DataFrame, fct: DataFrame, as_of: dt.datetime, k: int = MAX_CANDIDATES) -> DataFrame:
+def all_candidates(lookups: DataFrame, fct: DataFrame, orders: OrderLists) -> DataFrame:
     """Candidates of every lookup request on its path, with rank and path."""
     exact = match_order_id(lookups, fct).select(
         "request_id", F.lit(1).alias("rank"), "order_id", "score", F.lit("exact").alias("path")
     )
-    po = match_purchase_order(lookups, fct, k).withColumn("path", F.lit("po"))
-    fuzzy = retrieve_candidates(lookups, fct, as_of, k).withColumn("path", F.lit("fuzzy"))
+    po = match_purchase_order(lookups, fct, orders.k).withColumn("path", F.lit("po"))
+    fuzzy = retrieve_candidates(lookups, orders).withColumn("path", F.lit("fuzzy"))
     return exact.unionByName(po).unionByName(fuzzy)
 
 

@@ -35,6 +35,7 @@ from orderscope.operators.marts import fct_orders as build_fct
 from orderscope.operators.marts import order_search_view as build_view
 from orderscope.operators.marts import raw_search_view as build_raw_view
 from orderscope.operators.marts import time_spine
+from orderscope.operators.reuse import reuse_reranks as reuse_earlier
 from orderscope.operators.snapshot import upsert_order_snapshot as merge_snapshots
 from orderscope.plans import marts as mart_plan
 from orderscope.plans import traces as trace_plan
@@ -361,7 +362,7 @@ def reuse_reranks(spark, d):
     reqs = _requests(spark, d)
     q = rq.summarize_request(reqs).select("request_id", "query_text")
     rer = _responses(spark, d).where(F.col("call_type") == "rerank")
-    return lang.reuse_reranks(rer, q)
+    return reuse_earlier(rer, q)
 
 
 def free_text_fields(spark, d):
@@ -524,12 +525,12 @@ def match_purchase_order(spark, d):
 
 def retrieve_candidates(spark, d):
     lk = rq.lookup_requests(_requests(spark, d))
-    return srch.retrieve_candidates(lk, _fct(spark, d), AS_OF)
+    return srch.retrieve_candidates(lk, srch.order_lists(_fct(spark, d), AS_OF), prune=False)
 
 
 def fuzzy_candidates_pruned(spark, d):
     """The fuzzy path's candidates, with orders that cannot reach a result left out early."""
-    return srch.retrieve_candidates(rq.lookup_requests(_requests(spark, d)), _fct(spark, d), AS_OF)
+    return srch.retrieve_candidates(rq.lookup_requests(_requests(spark, d)), srch.order_lists(_fct(spark, d), AS_OF))
 
 
 def candidate_counts(spark, d):

@@ -36,14 +36,16 @@ def run_search(
     fct: DataFrame,
     as_of: dt.datetime = AS_OF,
     rerank: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    orders: srch.OrderLists | None = None,
 ) -> SearchRun:
     """Validate, route, retrieve, rerank, choose, fetch the payload and attach
     reasons for every request at once. `rerank` makes of the pools and the requests
-    the ranked ids of each pool; by default score order stays."""
+    the ranked ids of each pool; by default score order stays. `orders` are lists
+    made earlier of the same `fct`."""
     reqs = rq.earliest_received(search_requests)
     validated = rq.validate_requests(reqs)
     lookups = stored(rq.lookup_requests(reqs), "lookups")
-    candidates = stored(srch.all_candidates(lookups, fct, as_of), "candidates")
+    candidates = stored(srch.all_candidates(lookups, fct, orders or srch.order_lists(fct, as_of)), "candidates")
     pool = srch.rerank_pool(lookups, candidates)
     rr = rerank(pool, reqs) if rerank else srch.default_rerank(pool)
     chosen = srch.choose_top_n(lookups, candidates, rr)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from orderscope.functions.text import drop_stop_words
 from orderscope.operators import requests as rq
 from orderscope.operators.marts import fct_orders, order_search_view
-from orderscope.operators.search import retrieve_candidates
+from orderscope.operators.search import order_lists, retrieve_candidates
 from orderscope.sources.raw import read_source, read_sources
 
 AS_OF = dt.datetime(2026, 3, 21)
@@ -44,9 +44,10 @@ def test_candidates_match_brute_force(spark, data_dir):
     asked = lookups.withColumn("keywords", drop_stop_words(F.slice("free_text_tokens", 1, 8))).collect()
     orders = order_search_view(fct).collect()
     for k in (200, 7):
+        lists = order_lists(fct, AS_OF, k)
         for prune in (True, False):
             got = defaultdict(list)
-            for r in sorted(retrieve_candidates(lookups, fct, AS_OF, k, prune).collect(), key=lambda r: (r.request_id, r.rank)):
+            for r in sorted(retrieve_candidates(lookups, lists, prune).collect(), key=lambda r: (r.request_id, r.rank)):
                 got[r.request_id].append((r.order_id, r.score))
             assert got == slow_candidates(asked, orders, k)
 
@@ -65,5 +66,5 @@ def test_a_wildcard_matches_the_space_before_the_customer_name(spark, data_dir):
     }).cache()
     asked = lookups.withColumn("keywords", drop_stop_words("free_text_tokens")).collect()
     wanted = slow_candidates(asked, orders, 200)
-    got = [(r.order_id, r.score) for r in sorted(retrieve_candidates(lookups, fct, AS_OF).collect(), key=lambda r: r.rank)]
+    got = [(r.order_id, r.score) for r in sorted(retrieve_candidates(lookups, order_lists(fct, AS_OF)).collect(), key=lambda r: r.rank)]
     assert got and {asked[0].request_id: got} == wanted

@@ -49,7 +49,7 @@ def _req(spark, **fields):
 
 def _scores(spark, fct, **fields):
     lk = rq.lookup_requests(_req(spark, **fields))
-    rows = srch.all_candidates(lk, fct, AS_OF).collect()
+    rows = srch.all_candidates(lk, fct, srch.order_lists(fct, AS_OF)).collect()
     return {r.order_id: r.score for r in rows}
 
 

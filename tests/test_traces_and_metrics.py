@@ -1,3 +1,6 @@
+import math
+import random
+
 from pyspark.sql import functions as F
 
 from orderscope.operators import metrics as M
@@ -12,11 +15,22 @@ def test_two_p95_variants(spark):
 
 
 def test_index_p95_follows_sorted_position(spark):
-    for n in (1, 21, 37, 101):
+    for n in (2, 21, 37, 101):
         df = spark.createDataFrame([(float(i),) for i in range(1, n + 1)], "total_ms double")
         assert latency_profile(df).first().p95_index_ms == float(int(0.95 * n) + 1)
 
 
+def test_profile_equals_sorted_values_and_needs_two_of_them(spark):
+    rng = random.Random(3)
+    values = [rng.choice([0.0, -2.5, 1e-9, 1e12, 4999.5]) if i % 3 else rng.lognormvariate(6, 2) for i in range(3000)]
+    r = latency_profile(spark.createDataFrame([(v,) for v in values] + [(None,)], "total_ms double")).first()
+    values.sort()
+    assert (r.n, r.p95_index_ms, r.over_slo_count) == (3000, values[2850], sum(v >= 5000 for v in values))
+    assert math.isclose(r.p50_ms, (values[1499] + values[1500]) / 2) and math.isclose(r.p95_ms, values[2849] + 0.05 * (values[2850] - values[2849]))
+    for few in ([], [(7.0,)]):
+        assert tuple(latency_profile(spark.createDataFrame(few, "total_ms double")).first()) == (len(few), None, None, None, None, 0)
+
+
 def test_additive_metrics_sum_to_totals(spark, data_dir):
     frames = {"orders": jobs._fct(spark, data_dir), "order_items": jobs._frames(spark, data_dir)["order_items"]}
     by_status = M.query_metrics(frames, ["order_count", "revenue"], [M.GroupBy("status")])
