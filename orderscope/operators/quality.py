@@ -6,7 +6,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderscope.schemas import ORDER_STATUSES, SOURCE_KEYS
@@ -118,51 +118,52 @@ def check_references(tables: dict[str, DataFrame], references=REFERENCES) -> Dat
     return _union(frames)
 
 
-def _test_row(table: str, test: str, column: str, failures) -> DataFrame:
-    return failures.select(
-        F.lit(table).alias("table_name"),
-        F.lit(test).alias("test_name"),
-        F.lit(column).alias("column_name"),
-        F.col("failures").cast("bigint").alias("failures"),
-    )
-
-
-def unique_failures(df: DataFrame, column: str) -> DataFrame:
-    """Number of distinct non-null values occurring more than once."""
-    return duplicate_values(df, column).agg(F.count(F.lit(1)).alias("failures"))
-
-
-def not_null_failures(df: DataFrame, column: str) -> DataFrame:
-    return df.agg(F.count_if(F.col(column).isNull()).alias("failures"))
-
-
-def accepted_failures(df: DataFrame, column: str, values: list[str]) -> DataFrame:
-    return check_accepted_values(df, column, values).agg(F.count(F.lit(1)).alias("failures"))
+def _suspects(table: str, tests: list[tuple[str, str]], df: DataFrame, accepted: list[str]) -> DataFrame:
+    """The values that each test has to look at, from a single scan of the table."""
+    found = []
+    for test, column in tests:
+        c = F.col(column)
+        if test == "unique":
+            suspect = c.isNotNull()
+        elif test == "not_null":
+            suspect = c.isNull()
+        elif test == "accepted_values":
+            suspect = c.isNotNull() & ~c.isin(accepted)
+        else:
+            raise ValueError(f"unknown test {test}")
+        pair = F.struct(F.lit(test).alias("test_name"), F.lit(column).alias("column_name"), c.cast("string").alias("value"))
+        found.append(F.when(suspect, pair))
+    return df.select(F.explode(F.array_compact(F.array(*found))).alias("t")).select(F.lit(table).alias("table_name"), "t.*")
 
 
-def model_health(test_specs: list[tuple[str, str, str, DataFrame]]) -> DataFrame:
+def model_health(test_specs: list[tuple[str, str, str, DataFrame]], accepted: list[str] = ORDER_STATUSES) -> DataFrame:
     """One pass/fail row per test and a status per table.
 
     ``test_specs`` holds ``(table_name, test_name, column, frame)`` with
-    test_name one of unique, not_null, accepted_values (the order statuses).
+    test_name one of unique, not_null, accepted_values; a table has one frame.
+    Failures are repeated values, null rows and distinct values outside
+    ``accepted``.
+
+    Each table is scanned once for all its tests. The values of all tables and
+    tests are counted in one shuffle, after counting within the tasks, so a
+    value that many rows share is no hot spot.
     """
-    rows = []
-    for table, test, column, frame in test_specs:
-        if test == "unique":
-            failures = unique_failures(frame, column)
-        elif test == "not_null":
-            failures = not_null_failures(frame, column)
-        elif test == "accepted_values":
-            failures = accepted_failures(frame, column, ORDER_STATUSES)
-        else:
-            raise ValueError(f"unknown test {test}")
-        rows.append(_test_row(table, test, column, failures))
-    tests = _union(rows).withColumn("passed", F.col("failures") == 0)
-    status = tests.groupBy("table_name").agg(
-        F.when(F.bool_and("passed"), "pass").otherwise("fail").alias("table_status")
+    frames = {table: frame for table, _, _, frame in test_specs}
+    tests = {table: [(test, column) for of, test, column, _ in test_specs if of == table] for table in frames}
+    key = ["table_name", "test_name", "column_name"]
+    values = _union([_suspects(table, tests[table], frame, accepted) for table, frame in frames.items()])
+    failures = (
+        values.groupBy(*key, "value").agg(F.count("*").alias("n"))
+        .groupBy(*key).agg(
+            F.sum(F.when(F.col("test_name") == "not_null", F.col("n")).when((F.col("test_name") != "unique") | (F.col("n") > 1), 1).otherwise(0)).alias("failures")
+        )
     )
-    return tests.join(status, "table_name").select(
-        "table_name", "test_name", "column_name", "failures", "passed", "table_status"
+    spark = values.sparkSession
+    declared = spark.createDataFrame([spec[:3] for spec in test_specs], "table_name string, test_name string, column_name string")
+    return (
+        declared.join(failures, key, "left").withColumn("failures", F.coalesce("failures", F.lit(0)).cast("bigint"))
+        .withColumn("passed", F.col("failures") == 0)
+        .withColumn("table_status", F.when(F.bool_and("passed").over(Window.partitionBy("table_name")), "pass").otherwise("fail"))
     )
 
 
