@@ -6,6 +6,9 @@ rows in a raw table (per batch id, so replays overwrite themselves). Once the
 caller says that the input is complete and all of it has been read, every hour
 is summarized and written, once. Until then a stopped stream goes on from its
 checkpoint.
+
+Where the input never ends, `live_trace_summary` gives each hour as soon as no
+more of its rows are expected.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from orderscope.operators.traces import hourly_summary
 from orderscope.schemas import TRACE_LOG
@@ -58,3 +62,23 @@ def trace_summary_stream(
         rows = spark.createDataFrame([], TRACE_LOG) if raw is None else raw.drop("batch_id")
         hourly_summary(rows).write.mode("append").parquet(summary_path)
     return spark.read.parquet(summary_path)
+
+
+def live_trace_summary(
+    spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str, wait: str = "2 hours", files_per_batch: int = 1000, every: str | None = "1 minute"
+) -> StreamingQuery:
+    """Start a stream that appends each hour's summary to ``out_dir`` once a trace
+    has arrived that is ``wait`` younger than the hour's end.
+
+    Only open hours are kept, each as counts of its distinct latencies, so the
+    state does not grow with the length of the stream. Percentiles are exact over
+    the rows in time; rows of an hour that is already out are left out, and so are
+    rows without a time. A restart goes on from the checkpoint and repeats no hour.
+    With ``every`` null the stream reads what there is and stops.
+    """
+    stream = spark.readStream.schema(TRACE_LOG).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    timed = stream.withColumn("at", F.col("created_at").cast("timestamp")).withWatermark("at", wait)
+    hours = hourly_summary(timed, F.window("at", "1 hour"))
+    summary = hours.withColumn("hour_bucket", F.col("hour_bucket.start").cast("timestamp_ntz"))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return summary.writeStream.outputMode("append").option("checkpointLocation", checkpoint_dir).trigger(**trigger).format("parquet").start(out_dir)

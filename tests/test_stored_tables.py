@@ -1,11 +1,13 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from orderscope.operators.reports import delivery_performance, model_answer_quality
 from orderscope.operators.snapshot import upsert_order_snapshot
 from orderscope.operators.staging import ORDER_COLUMNS
 from orderscope.operators.traces import append_new_traces, hourly_summary
 from orderscope.sources.raw import read_source
-from orderscope.streaming.trace_summary_stream import trace_summary_stream
+from orderscope.streaming.trace_summary_stream import live_trace_summary, trace_summary_stream
 
 
 def test_stream_summary_equals_the_batch_result_after_a_stop(spark, data_dir, tmp_path):
@@ -20,6 +22,28 @@ def test_stream_summary_equals_the_batch_result_after_a_stop(spark, data_dir, tm
     assert sorted(trace_summary_stream(spark, source, out, checkpoint).collect()) == first
 
 
+def test_live_summary_gives_hours_while_the_stream_goes_on(spark, data_dir, tmp_path):
+    traces = read_source(spark, data_dir, "trace_log").where("created_at is not null").cache()
+    hour = F.date_trunc("hour", "created_at")
+    middle = traces.select(F.percentile(F.unix_seconds(F.col("created_at").cast("timestamp")), 0.5).alias("m")).first().m
+    source, out, checkpoint = (str(tmp_path / n) for n in ("in", "out", "checkpoint"))
+    early = F.unix_seconds(hour.cast("timestamp")) < int(middle)
+    expected = {r.hour_bucket: r for r in hourly_summary(traces).collect()}
+
+    def live(part):
+        part.coalesce(1).write.mode("append").parquet(source)
+        live_trace_summary(spark, source, out, checkpoint, every=None).awaitTermination()
+        return {r.hour_bucket: r for r in spark.read.parquet(out).collect()}
+
+    first = live(traces.where(early))
+    assert first and first.items() < expected.items()
+    second = live(traces.where(~early))
+    assert first.items() < second.items() < expected.items()
+    assert max(expected) - max(second) >= dt.timedelta(hours=2)
+    late = traces.where(hour == min(expected)).limit(1)
+    assert live(late) == second and spark.read.parquet(out).count() == len(second)
+
+
 def test_snapshot_takes_later_rows_of_a_loaded_month(spark, data_dir, tmp_path):
     orders = read_source(spark, data_dir, "order_fact").cache()
     month = orders.where("order_created_ts < '2024-03-01'")
