@@ -8,8 +8,8 @@ document are never looked at. A shift of zero leads to the bucket of windows
 that end in the block, and those are compared word by word.
 
 Windows are held in memory by every task. A benchmark beyond `PART_WORDS` words
-is therefore split into parts, and the documents pass through one search per
-part.
+is therefore split into parts. The documents pass through one search per part
+and are stored in between, so that no task holds more than one part.
 """
 
 from __future__ import annotations
@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderscope.llm.shared import prepare, table
+from orderscope.llm.shared import prepare, stored, table
 
 WINDOW = 10
 BLOCK = 2
-PART_WORDS = 2_000_000
+#: About 300 bytes of memory a word.
+PART_WORDS = 500_000
 
 #: Bytes that end a word: ASCII but for digits and letters.
 _BREAKS = bytes(b for b in range(128) if not (48 <= b <= 57 or 97 <= b <= 122))
@@ -40,19 +41,19 @@ def words_of(text: str | None) -> list[bytes]:
 class WindowSearch:
     """Wu-Manber tables for word windows of one length."""
 
-    def __init__(self, windows: dict[tuple[bytes, ...], set[str]]):
+    def __init__(self, windows: dict[tuple[bytes, ...], frozenset[str]]):
         self.length = len(next(iter(windows)))
         self.block = min(BLOCK, self.length)
         self.far = self.length - self.block + 1
         self.shift: dict[tuple[bytes, ...], int] = {}
-        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
+        self.buckets: dict[tuple[bytes, ...], dict[tuple[bytes, ...], frozenset[str]]] = defaultdict(dict)
         for window, items in windows.items():
             for end in range(self.block, self.length + 1):
                 part = window[end - self.block : end]
                 self.shift[part] = min(self.shift.get(part, self.far), self.length - end)
             self.buckets[window[-self.block :]][window] = items
 
-    def find(self, words: list[bytes]) -> Iterator[tuple[int, set[str]]]:
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, frozenset[str]]]:
         """Start of each occurrence, with the items that hold the window."""
         length, block, far, shift = self.length, self.block, self.far, self.shift.get
         end, total = length, len(words)
@@ -70,13 +71,16 @@ class WindowSearch:
 
 def build_searches(items: list[tuple[object, str | None]], window: int = WINDOW) -> list[WindowSearch]:
     """One search per window length; items shorter than a window are one window."""
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = defaultdict(dict)
+    by_length: dict[int, dict[tuple[bytes, ...], frozenset[str]]] = defaultdict(dict)
     for item, text in items:
         words = words_of(text)
+        own = frozenset([str(item)])
         if words:
             size = min(window, len(words))
             for start in range(len(words) - size + 1):
-                by_length[size].setdefault(tuple(words[start : start + size]), set()).add(str(item))
+                held = by_length[size].setdefault(tuple(words[start : start + size]), own)
+                if not own <= held:
+                    by_length[size][tuple(words[start : start + size])] = held | own
     return [WindowSearch(w) for _, w in sorted(by_length.items())]
 
 
@@ -125,7 +129,8 @@ def find_benchmark(df: DataFrame, benchmark: DataFrame, text: str = "text", item
     `hit_items` (ids of the items they come from, as sorted strings).
 
     Null and empty texts have no words and no hits, and such items are never
-    found. Repeated items count once per id. An empty benchmark leaves all
+    found. Repeated items count once per id; items without an id are one item
+    named `None`. An empty benchmark leaves all
     documents clean. Columns with the names of the new ones are replaced.
     """
     spark = df.sparkSession
@@ -144,6 +149,8 @@ def find_benchmark(df: DataFrame, benchmark: DataFrame, text: str = "text", item
     for part in range(parts):
         chosen = benchmark.filter(F.pmod(F.xxhash64(item_text), F.lit(parts)) == part).select(item, item_text)
         searches = build_searches([tuple(r) for r in chosen.collect()])
+        if part:
+            out = stored(out, "benchmark-part")
         schema = to_arrow_schema(out.schema)
         out = out.mapInArrow(_search(spark.sparkContext.broadcast(searches), text, schema), out.schema)
     return out

@@ -73,9 +73,11 @@ def url_parts(url: Column) -> tuple[Column, Column]:
 
 def _token_counts(targets: DataFrame, rules: tuple[UrlRule, ...]) -> dict[str, int]:
     """How often the rules' own tokens occur in the URLs: a row per such token at most."""
-    wanted = sorted({t for r in rules for t in r.literals})
-    words = F.array_intersect(F.split("target", TOKEN_BREAK), F.split(F.lit(" ".join(wanted)), " "))
-    return {r["token"]: r["count"] for r in targets.select(F.explode(words).alias("token")).groupBy("token").count().collect()}
+    wanted = " ".join(sorted({t for r in rules for t in r.literals}))
+    known = targets.sparkSession.range(1).select(F.explode(F.split(F.lit(wanted), " ")).alias("token"))
+    words = targets.select(F.explode(F.array_distinct(F.split("target", TOKEN_BREAK))).alias("token"))
+    # As small as the list of rules that the caller holds.
+    return {r["token"]: r["count"] for r in words.join(F.broadcast(known), "token").groupBy("token").count().collect()}
 
 
 def _index(rules: tuple[UrlRule, ...], counts: dict[str, int]) -> tuple[Column, int]:

@@ -24,13 +24,16 @@ def slow_search(text, items):
 def test_search_matches_brute_force(spark):
     rng = random.Random(6)
     passage = lambda n: " ".join(rng.choice(["to", "be", "or", "É7", "not"]) for _ in range(n))
-    items = [(i, passage(rng.choice([1, 3, 9, 10, 11, 30]) if i > 3 else 25)) for i in range(12)] + [(90, None), (91, "!?"), (5, "Another text, of the same item; it has more than ten words in all.")]
+    items = [(i, passage(rng.choice([1, 3, 9, 10, 11, 30]) if i > 3 else 25)) for i in range(12)] + [(90, None), (91, "!?"), (None, "a text without an id"), (5, "Another text, of the same item; it has more than ten words in all.")]
     docs = [(i, passage(80) + ". " + (rng.choice(items)[1] or "").upper() + "\n" + passage(20)) for i in range(40)]
-    docs += [(50, None), (51, ""), (52, "to"), (53, (items[0][1] + " ") * 40), (53, (items[0][1] + " ") * 40)]
+    docs += [(50, None), (51, ""), (52, "to"), (54, "It is a text without an id."), (53, (items[0][1] + " ") * 40), (53, (items[0][1] + " ") * 40)]
     df = spark.createDataFrame([(*d, 3) for d in docs], "doc_id long, text string, n_words int")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for part_words in (2_000_000, 60):
-        rows = find_benchmark(df, benchmark, part_words=part_words).collect()
+        found = find_benchmark(df, benchmark, part_words=part_words)
+        # However many parts there are, a task holds the windows of one.
+        assert found._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+        rows = found.collect()
         assert len(rows) == len(docs)
         for r in rows:
             spans = {i for s in r.hit_spans for i in range(s.start, s.end)}

@@ -1,6 +1,6 @@
 import re
 
-from orderscope.llm.url_filter import SPAM_RULES, judge_urls, site_rule
+from orderscope.llm.url_filter import SPAM_RULES, SITE_RULES, _token_counts, judge_urls, site_rule
 
 # Made-up addresses for the test.
 URLS = [
@@ -36,3 +36,8 @@ def test_verdicts_match_a_plain_reading_of_the_rules(spark):
 def test_a_rule_may_end_inside_a_path_token(spark):
     df = spark.createDataFrame([("http://a.org/blogs/1",), ("http://a.org/x/blog",)], "url string")
     assert [r.rule for r in judge_urls(df, (site_rule("block", "a.org/blog"), *SPAM_RULES)).collect()] == ["a.org/blog", None]
+
+
+def test_rule_tokens_are_counted_once_per_address(spark):
+    df = spark.createDataFrame([("example.net/en/en",), ("x.net/net/de",), ("nets.org/",), (None,)], "target string")
+    assert _token_counts(df, SITE_RULES) == {"example": 1, "net": 2, "en": 1, "de": 1, "org": 1}
