@@ -68,3 +68,12 @@ def test_a_wildcard_matches_the_space_before_the_customer_name(spark, data_dir):
     wanted = slow_candidates(asked, orders, 200)
     got = [(r.order_id, r.score) for r in sorted(retrieve_candidates(lookups, order_lists(fct, AS_OF)).collect(), key=lambda r: r.rank)]
     assert got and {asked[0].request_id: got} == wanted
+
+
+def test_no_search_table_is_gathered_in_the_driver(spark, data_dir):
+    raw = read_sources(spark, data_dir)
+    fct = fct_orders(raw["order_fact"], raw["customer_dim"], raw["facility_dim"])
+    lookups = rq.lookup_requests(rq.earliest_received(read_source(spark, data_dir, "search_requests")))
+    found = retrieve_candidates(lookups, order_lists(fct, AS_OF))
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
