@@ -8,6 +8,7 @@ from orderscope.functions.text import drop_stop_words
 from orderscope.operators import requests as rq
 from orderscope.operators.marts import fct_orders, order_search_view
 from orderscope.operators.search import order_lists, retrieve_candidates
+from orderscope.plans.search import run_search
 from orderscope.sources.raw import read_source, read_sources
 
 AS_OF = dt.datetime(2026, 3, 21)
@@ -77,3 +78,10 @@ def test_no_search_table_is_gathered_in_the_driver(spark, data_dir):
     found = retrieve_candidates(lookups, order_lists(fct, AS_OF))
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
+def test_a_search_run_builds_the_orders_once(spark, data_dir):
+    raw = read_sources(spark, data_dir)
+    fct = fct_orders(raw["order_fact"], raw["customer_dim"], raw["facility_dim"])
+    run = run_search(read_source(spark, data_dir, "search_requests").limit(3), fct, AS_OF)
+    assert run.matches.inputFiles() and not any("order_fact" in f for f in run.matches.inputFiles())
